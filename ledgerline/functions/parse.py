@@ -38,7 +38,7 @@ def parse_timestamp(c: str | Column) -> Column:
 
 
 def parse_date(c: str | Column) -> Column:
-    return F.try_to_date(strip(c), F.lit(DATE_FORMAT))
+    return F.try_to_date(strip(c), DATE_FORMAT)
 
 
 def parse_double(c: str | Column) -> Column:

@@ -26,7 +26,10 @@ def rescued_json(raw: dict[str, Column], failed: dict[str, Column]) -> Column:
         return F.lit(None).cast("string")
     fields = [F.when(failed[c], raw[c]).alias(c) for c in failed]
     doc = F.to_json(F.struct(*fields))
-    return F.when(F.greatest(*[failed[c] for c in failed]), doc)
+    any_failed = F.lit(False)
+    for c in failed:
+        any_failed = any_failed | failed[c]
+    return F.when(any_failed, doc)
 
 
 def lineage(run: RunInfo) -> list[Column]:

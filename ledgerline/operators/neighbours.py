@@ -37,11 +37,11 @@ def with_neighbour(df: DataFrame, keys: list[str], order: list[str], bucket: Col
     inner = [shift(F.col(c)).over(w).alias(f"_in_{c}") for c in cols]
     rows = rows.select("*", *inner, shift(F.lit(1)).over(w).isNull().alias("_edge"))
 
-    edge_row = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in cols])
+    edge_row = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], *[F.col(c).alias(f"_v_{c}") for c in cols])
     pick = F.max if direction == "previous" else F.min
     edges = rows.groupBy(*keys, b).agg(pick(edge_row).alias("_edge_row"))
     across = Window.partitionBy(*keys).orderBy(b)
     edges = edges.select(*keys, b, shift(F.col("_edge_row")).over(across).alias("_carry"))
     joined = rows.join(edges, [*keys, b], "left")
-    out = [F.when(F.col("_edge"), F.col(f"_carry.{c}")).otherwise(F.col(f"_in_{c}")).alias(prefix + c) for c in cols]
+    out = [F.when(F.col("_edge"), F.col(f"_carry._v_{c}")).otherwise(F.col(f"_in_{c}")).alias(prefix + c) for c in cols]
     return joined.select(*[F.col(c) for c in df.columns], *out)
