@@ -44,11 +44,15 @@ def lineage(run: RunInfo) -> list[Column]:
     ]
 
 
-def land_feed(raw: DataFrame, feed: Feed, run: RunInfo) -> DataFrame:
-    """Land one feed: one row per raw row, repeats included."""
+def land_feed(raw: DataFrame, feed: Feed, run: RunInfo, extra: list[str] | None = None) -> DataFrame:
+    """Land one feed: one row per raw row, repeats included.
+
+    ``extra`` names columns beyond the feed's own (a widened table); they stay text.
+    """
     parsed = {c: parse_as(F.col(c), t) for c, t in feed.hints.items()}
     failed = {c: failed_parse(F.col(c), parsed[c]) for c in feed.hints}
     cols = [parsed[c].alias(c) if c in parsed else F.col(c) for c in feed.columns]
+    cols += [F.col(c) for c in (extra or []) if c not in feed.columns]
     rescued = rescued_json({c: F.col(c) for c in feed.hints}, failed).alias("_rescued_data")
     return raw.select(*cols, rescued, *lineage(run))
 
