@@ -103,3 +103,18 @@ def rescued_counts(raw: DataFrame, feed: Feed) -> DataFrame:
         F.lit(feed.table).alias("feed"),
         F.expr(f"stack({len(feed.hints)}, {pairs}) as (column_name, rescued_rows)"),
     ).select("feed", "column_name", F.col("rescued_rows").cast("bigint"))
+
+
+def unland(landed: DataFrame, feed: Feed) -> DataFrame:
+    """The raw text rows a landed table came from (business columns, ``file_name``, ``landed_at``).
+
+    A value that failed its type is restored from ``_rescued_data``; a parsed
+    value becomes its canonical text, which parses back to the same value.
+    """
+    def raw(c: str) -> Column:
+        text = F.col(c).cast("string")
+        if c in feed.hints:
+            return F.coalesce(F.get_json_object(F.col("_rescued_data"), f"$.{c}"), text).alias(c)
+        return text.alias(c)
+    landed_at = "landed_at" if "landed_at" in landed.columns else "file_modification_time"
+    return landed.select(*[raw(c) for c in feed.columns], "file_name", F.col(landed_at).alias("landed_at"))

@@ -36,7 +36,11 @@ def once_per_event(events: DataFrame) -> DataFrame:
 
 
 def customer_events(changes: DataFrame) -> DataFrame:
-    """Usable customer events: key, operation, parsed sequence and patch."""
+    """Usable customer events, a repeated event id counted once."""
+    return once_per_event(usable_customer_events(changes))
+
+
+def usable_customer_events(changes: DataFrame) -> DataFrame:
     ev = of_entity(changes, "customer").select(
         strip("event_id").alias("event_id"),
         F.lower(strip("operation")).alias("operation"),
@@ -48,10 +52,15 @@ def customer_events(changes: DataFrame) -> DataFrame:
         "file_name", "landed_at")
     usable = ev.where(F.col("operation").isin(VALID_OPERATIONS) & F.col("customer_id").isNotNull()
                       & F.col("change_ts").isNotNull())
-    return once_per_event(usable)
+    return usable
 
 
 def account_events(changes: DataFrame) -> DataFrame:
+    """Usable account events, a repeated event id counted once."""
+    return once_per_event(usable_account_events(changes))
+
+
+def usable_account_events(changes: DataFrame) -> DataFrame:
     ev = of_entity(changes, "account").select(
         strip("event_id").alias("event_id"),
         entity_of().alias("entity"),
@@ -61,10 +70,15 @@ def account_events(changes: DataFrame) -> DataFrame:
         "file_name", "landed_at")
     usable = ev.where(F.col("operation").isin(VALID_OPERATIONS) & F.col("account_id").isNotNull()
                       & F.coalesce(F.col("batch_id").rlike(BATCH_ID_PATTERN), F.lit(False)))
-    return once_per_event(usable)
+    return usable
 
 
 def card_events(changes: DataFrame) -> DataFrame:
+    """Usable card events, a repeated event id counted once."""
+    return once_per_event(usable_card_events(changes))
+
+
+def usable_card_events(changes: DataFrame) -> DataFrame:
     t = blank_to_null
     ev = of_entity(changes, "card").select(
         t("event_id").alias("event_id"),
@@ -80,10 +94,15 @@ def card_events(changes: DataFrame) -> DataFrame:
         "file_name", "landed_at")
     usable = ev.where(F.col("operation").isin(VALID_OPERATIONS) & F.col("card_id").isNotNull()
                       & F.col("change_ts").isNotNull())
-    return once_per_event(usable)
+    return usable
 
 
 def loan_events(changes: DataFrame) -> DataFrame:
+    """Usable loan events, a repeated event id counted once."""
+    return once_per_event(usable_loan_events(changes))
+
+
+def usable_loan_events(changes: DataFrame) -> DataFrame:
     t = blank_to_null
     ev = of_entity(changes, "loan").select(
         t("event_id").alias("event_id"),
@@ -100,7 +119,7 @@ def loan_events(changes: DataFrame) -> DataFrame:
         "file_name", "landed_at")
     usable = ev.where(F.col("operation").isin(VALID_OPERATIONS) & F.col("loan_id").isNotNull()
                       & F.col("change_ts").isNotNull())
-    return once_per_event(usable)
+    return usable
 
 
 def history_rejects(changes: DataFrame, feed: ChangeFeed, sequence: str = "change_timestamp") -> DataFrame:

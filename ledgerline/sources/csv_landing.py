@@ -93,11 +93,13 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> list
 
 
 def read_files(spark: SparkSession, paths: list[str], columns: list[str] | None = None,
-               bad_records: bool = False) -> DataFrame:
+               bad_records: bool = False, null_value: str = "") -> DataFrame:
     """Read CSV files as text columns bound by header name.
 
     ``columns`` fixes the leading output columns (known table columns);
     columns first seen in these files follow, in order of first appearance.
+    ``null_value`` is the text that stands for NULL (by default an empty
+    field; a dialect that writes NULL as e.g. ``\\N`` keeps empty text apart).
     """
     if not paths:
         raise ValueError("no files to read")
@@ -114,6 +116,7 @@ def read_files(spark: SparkSession, paths: list[str], columns: list[str] | None
         if bad_records:
             fields.append(f"`{CORRUPT}` string")
         part = (spark.read.schema(", ".join(fields)).option("header", True).option("escape", '"')
+                     .option("nullValue", null_value)
                      .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT).csv(files))
         cols = [F.col(f"`{c}`") if c in header else F.lit(None).cast("string").alias(c) for c in wide]
         lineage = [F.col("_metadata.file_name").alias("file_name"),

@@ -47,6 +47,7 @@ class LandingJob:
     max_files_per_trigger: int = 1000
     hook: BatchHook | None = None
     pattern: str = "*.csv"
+    null_value: str = ""
 
     @property
     def schema_file(self) -> str:
@@ -54,7 +55,8 @@ class LandingJob:
 
     def _land(self, spark: SparkSession, paths: list[str], batch_id: int, run: RunInfo) -> DataFrame:
         known = tables.load_json(spark, self.schema_file, default=list(self.feed.columns) if self.feed else [])
-        parsed = read_files(spark, paths, known, bad_records=self.bad_records_dir is not None)
+        parsed = read_files(spark, paths, known, bad_records=self.bad_records_dir is not None,
+                            null_value=self.null_value)
         new_columns = [c for c in parsed.columns if c not in known and c not in ("file_name", "landed_at", "_corrupt_record")]
         if new_columns:
             tables.save_json(spark, self.schema_file, known + new_columns)
