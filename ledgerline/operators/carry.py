@@ -22,13 +22,13 @@ def set_flag(c: str) -> str:
 def carry_forward(df: DataFrame, keys: list[str], order: list[str], bucket: Column, cols: list[str]) -> DataFrame:
     """Replace each ``c`` in ``cols`` by its carried value; drops the ``_set_`` flags."""
     b = "_bucket"
-    rows = df.withColumn(b, bucket)
+    bucketed = df.withColumn(b, bucket)
     boxed = {c: F.when(F.col(set_flag(c)), F.struct(F.col(c).alias("v"))) for c in cols}
     running = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.select("*", *[F.last(boxed[c], ignorenulls=True).over(running).alias(f"_run_{c}") for c in cols])
+    rows = bucketed.select("*", *[F.last(boxed[c], ignorenulls=True).over(running).alias(f"_run_{c}") for c in cols])
 
     position = F.struct(*[F.col(o) for o in order])
-    finals = rows.groupBy(*keys, b).agg(
+    finals = bucketed.groupBy(*keys, b).agg(
         *[F.max_by(boxed[c], F.when(F.col(set_flag(c)), position)).alias(f"_fin_{c}") for c in cols])
     earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     finals = finals.select(*keys, b, *[F.last(f"_fin_{c}", ignorenulls=True).over(earlier).alias(f"_carry_{c}")

@@ -32,14 +32,15 @@ def with_neighbour(df: DataFrame, keys: list[str], order: list[str], bucket: Col
         raise ValueError("direction must be 'previous' or 'next'")
     shift = F.lag if direction == "previous" else F.lead
     b = "_bucket"
-    rows = df.withColumn(b, bucket)
+    bucketed = df.withColumn(b, bucket)
     w = Window.partitionBy(*keys, b).orderBy(*order)
     inner = [shift(F.col(c)).over(w).alias(f"_in_{c}") for c in cols]
-    rows = rows.select("*", *inner, shift(F.lit(1)).over(w).isNull().alias("_edge"))
+    rows = bucketed.select("*", *inner, shift(F.lit(1)).over(w).isNull().alias("_edge"))
 
+    # edges come from the bucketed input, not the windowed rows, so the window runs once
     edge_row = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], *[F.col(c).alias(f"_v_{c}") for c in cols])
     pick = F.max if direction == "previous" else F.min
-    edges = rows.groupBy(*keys, b).agg(pick(edge_row).alias("_edge_row"))
+    edges = bucketed.groupBy(*keys, b).agg(pick(edge_row).alias("_edge_row"))
     across = Window.partitionBy(*keys).orderBy(b)
     edges = edges.select(*keys, b, shift(F.col("_edge_row")).over(across).alias("_carry"))
     joined = rows.join(edges, [*keys, b], "left")

@@ -145,15 +145,15 @@ def velocity(silver: DataFrame, with_customer: bool = False) -> DataFrame:
     minute): a very busy account is split into one small group per minute.
     """
     width = VELOCITY_WINDOW_SECONDS
-    base = silver.select("transaction_id", "account_id", "customer_id", "transaction_timestamp",
-                         F.unix_seconds("transaction_timestamp").alias("_sec"))
-    base = base.withColumn("_slot", F.floor(F.col("_sec") / width))
-    own = base.withColumn("_own", F.lit(True))
-    context = base.withColumn("_slot", F.col("_slot") + 1).withColumn("_own", F.lit(False))
-    w = Window.partitionBy("account_id", "_slot").orderBy("_sec").rangeBetween(-width, 0)
-    counted = (own.unionByName(context)
-                  .withColumn("transactions_in_window", F.count(F.lit(1)).over(w))
-                  .where(F.col("_own") & (F.col("transactions_in_window") >= VELOCITY_COUNT)))
+    sec = F.unix_seconds("transaction_timestamp")
+    slot = F.floor(sec / width)
+    copies = F.explode(F.array(F.struct(slot.alias("slot"), F.lit(True).alias("own")),
+                               F.struct((slot + 1).alias("slot"), F.lit(False).alias("own"))))
+    rows = silver.select("transaction_id", "account_id", "customer_id", "transaction_timestamp",
+                         sec.alias("_sec"), copies.alias("_copy"))
+    w = Window.partitionBy("account_id", F.col("_copy.slot")).orderBy("_sec").rangeBetween(-width, 0)
+    counted = (rows.withColumn("transactions_in_window", F.count(F.lit(1)).over(w))
+                   .where(F.col("_copy.own") & (F.col("transactions_in_window") >= VELOCITY_COUNT)))
     cols = ["transaction_id", "account_id", "transaction_timestamp",
             F.col("transactions_in_window").cast("bigint").alias("transactions_in_window"),
             F.lit("VELOCITY").alias("alert_type")]
