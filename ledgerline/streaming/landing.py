@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.feeds import Feed
-from ledgerline.operators.landing import land_feed
+from ledgerline.operators.landing import feed_landing_rules, land_feed
+from ledgerline.operators.quality import rule_counts
 from ledgerline.runtime import RunInfo
 from ledgerline.sources.csv_landing import read_files, split_bad_records
 from ledgerline.streaming import tables
@@ -71,7 +72,11 @@ class LandingJob:
         else:
             landed = parsed
         tables.write_batch(landed, self.table_dir, batch_id)
-        return spark.read.parquet(f"{self.table_dir.rstrip('/')}/{tables.BATCH_COLUMN}={batch_id}")
+        written = spark.read.parquet(f"{self.table_dir.rstrip('/')}/{tables.BATCH_COLUMN}={batch_id}")
+        if self.feed and self.feed.required:
+            counts = rule_counts(written, feed_landing_rules(self.feed)).withColumn("pipeline_run_id", F.lit(run.run_id))
+            tables.write_batch(counts, f"{self.table_dir.rstrip('/')}_expectations", batch_id)
+        return written
 
     def run(self, spark: SparkSession, run: RunInfo | None = None, stop_after_batches: int | None = None) -> int:
         """Land every file not landed yet; returns the number of micro-batches run.

@@ -201,3 +201,11 @@ def test_loan_bands(spark):
     assert [out[k].risk_category for k in ["L1", "L2", "L3", "L4"]] == ["LOW", "MEDIUM", "HIGH", "HIGH"]
     assert [out[k].loan_performance for k in ["L1", "L2", "L3", "L4"]] == ["AT_RISK", "WATCH", "GOOD", "CRITICAL"]
     assert out["L1"].loan_age_days == 31 and out["L1"].loan_outstanding_pct == 50.0
+
+
+def test_fraud_alerts_add_up_to_the_summary(spark, sf001):
+    from ledgerline.plans import fraud
+    alerts = fraud.fraud_alerts(spark, sf001)
+    per_day = {(r.alert_date, r.rule): r.n for r in alerts.groupBy("alert_date", "rule").agg(F.count("*").alias("n")).collect()}
+    summary = {(r.alert_date, r.rule): r.alert_count for r in fraud.fraud_summary(spark, sf001).collect()}
+    assert per_day == summary and summary
