@@ -1,6 +1,6 @@
 """Slowly changing dimension, Type 2, from change events.
 
-Contract: per key, events are ordered by their sequence whatever order they
+Semantics: per key, events are ordered by their sequence whatever order they
 arrived in; at equal sequence only the event with the greatest event id
 counts.  An insert or update opens a version ``[sequence, next counted
 sequence)`` (``__END_AT`` NULL when none follows) carrying the event's
