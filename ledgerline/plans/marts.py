@@ -135,15 +135,34 @@ def transaction_fact(silver: DataFrame, dim_account: DataFrame, dim_customer: Da
 
 def overview(profiles: DataFrame, current_accounts: DataFrame, performance: DataFrame, silver_txn: DataFrame,
              compliance: DataFrame) -> DataFrame:
-    """One row of bank-wide figures, each a global aggregate of one table."""
-    a = profiles.agg(F.count_if(F.col("customer_active_flag")).cast("bigint").alias("active_customers"))
-    b = current_accounts.agg(F.sum("balance").cast("decimal(28,2)").alias("total_deposits"))
-    c = performance.agg(F.sum("outstanding_balance").alias("loans_outstanding"))
-    ok = silver_txn.where(F.col("transaction_status") == "SUCCESS")
-    d = ok.agg(F.count(F.lit(1)).cast("bigint").alias("transaction_count"),
-               F.sum("amount").cast("decimal(28,2)").alias("transaction_volume"))
-    e = compliance.select(F.col("full_compliance_rate").alias("kyc_compliance_rate"))
-    return a.crossJoin(b).crossJoin(c).crossJoin(d).crossJoin(e)
+    """One row of bank-wide figures.
+
+    The five inputs are tagged and stacked into one narrow table and reduced
+    by a single aggregation (partial aggregation on every partition), so no
+    join between the one-row results is needed.
+    """
+    def part(df: DataFrame, tag: str, **values) -> DataFrame:
+        slots = {"_flag": "boolean", "_balance": "decimal(18,2)", "_outstanding": "double",
+                 "_amount": "decimal(18,2)", "_rate": "double"}
+        cols = [F.lit(tag).alias("_src")]
+        cols += [(values[k] if k in values else F.lit(None)).cast(t).alias(k) for k, t in slots.items()]
+        return df.select(*cols)
+
+    stacked = (part(profiles, "customer", _flag=F.col("customer_active_flag"))
+               .unionByName(part(current_accounts, "account", _balance=F.col("balance")))
+               .unionByName(part(performance, "loan", _outstanding=F.col("outstanding_balance")))
+               .unionByName(part(silver_txn.where(F.col("transaction_status") == "SUCCESS"), "transaction",
+                                 _amount=F.col("amount")))
+               .unionByName(part(compliance, "kyc", _rate=F.col("full_compliance_rate"))))
+    src = F.col("_src")
+    return stacked.agg(
+        F.count_if((src == "customer") & F.coalesce(F.col("_flag"), F.lit(False))).cast("bigint").alias("active_customers"),
+        F.sum(F.when(src == "account", F.col("_balance"))).cast("decimal(28,2)").alias("total_deposits"),
+        F.sum(F.when(src == "loan", F.col("_outstanding"))).alias("loans_outstanding"),
+        F.count_if(src == "transaction").cast("bigint").alias("transaction_count"),
+        F.sum(F.when(src == "transaction", F.col("_amount"))).cast("decimal(28,2)").alias("transaction_volume"),
+        F.max(F.when(src == "kyc", F.col("_rate"))).alias("kyc_compliance_rate"),
+    )
 
 
 # ---- datasets over the landing tables --------------------------------------------------------
