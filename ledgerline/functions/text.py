@@ -40,26 +40,3 @@ def first_upper(c: str | Column) -> Column:
     """First character upper case, the rest lower case (``mALE`` -> ``Male``)."""
     s = col_(c)
     return F.concat(F.upper(F.substring(s, 1, 1)), F.lower(F.substring(s, 2, 1 << 30)))
-
-
-def words_capitalised(c: str | Column) -> Column:
-    """Each space-separated word: first letter upper, rest lower (Spark ``initcap``)."""
-    return F.initcap(col_(c))
-
-
-def join_reasons(checks: list[tuple[Column, str]]) -> Column:
-    """Join, with ', ', the label of every check that fails, in the given order.
-
-    ``checks`` pairs a failure condition with its label.  A NULL condition
-    counts as not failed; callers write conditions that are never NULL.
-    """
-    parts = [F.when(cond, F.lit(label)) for cond, label in checks]
-    return F.concat_ws(", ", *parts)
-
-
-def first_reason(checks: list[tuple[Column, str]]) -> Column:
-    """Label of the first failing check, or NULL when none fails."""
-    expr = None
-    for cond, label in checks:
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr.otherwise(F.lit(None).cast("string"))

@@ -48,13 +48,6 @@ def keep_latest(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     ).select(*df.columns)
 
 
-def keep_greatest_by(df: DataFrame, keys: list[str], by: str) -> DataFrame:
-    """Per key, the row with the greatest ``by`` (ties: greatest remaining values)."""
-    rest = _value_cols(df, keys + [by])
-    picked = df.groupBy(*keys).agg(F.max(F.struct(F.col(by), *[F.col(c) for c in rest])).alias("_w"))
-    return picked.select(*[F.col(k) for k in keys], *[F.col(f"_w.{c}").alias(c) for c in [by] + rest]).select(*df.columns)
-
-
 def keep_earliest_nonnull_keys(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     """``keep_earliest`` over rows with a key; rows with a NULL key all pass through."""
     keyed = keep_earliest(df.where(F.col(key).isNotNull()), [key], order)

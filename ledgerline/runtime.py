@@ -64,12 +64,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or root
 
 
-def work_folder(spark: SparkSession, name: str) -> str:
-    """A new, unique folder for one run's work tables under the checkpoint root."""
-    root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/ledgerline/{name}-{uuid.uuid4().hex[:12]}"
-
-
 @dataclass(frozen=True)
 class RunInfo:
     """Identity and clock of one run: every row landed by a run carries them."""
