@@ -112,7 +112,7 @@ def business_rules(silver: DataFrame) -> DataFrame:
 
 
 def metrics(silver: DataFrame, as_of: _dt.date = AS_OF) -> DataFrame:
-    emi_total = F.col("paid_emi") + F.col("remaining_emi")
+    emi_total = F.col("paid_emi").cast("bigint") + F.col("remaining_emi")
     return silver.select(
         *silver.columns,
         F.when(F.col("loan_amount") > 0, F.col("outstanding_balance") / F.col("loan_amount") * 100)

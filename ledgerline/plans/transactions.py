@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.feeds import TRANSACTIONS
+from ledgerline.functions.money import mean_half_up
 from ledgerline.functions.parse import parse_boolean, parse_decimal, parse_timestamp
 from ledgerline.functions.text import strip
 from ledgerline.operators.dedup import keep_earliest, keep_earliest_nonnull_keys
@@ -121,7 +122,7 @@ def daily_summary(silver: DataFrame) -> DataFrame:
             .groupBy("transaction_date", "transaction_type", "transaction_status", "channel", "currency")
             .agg(F.count(F.lit(1)).alias("transaction_count"),
                  F.sum("amount").alias("total_amount"),
-                 F.avg("amount").cast("decimal(22,2)").alias("average_amount"),
+                 mean_half_up("amount", 2).cast("decimal(22,2)").alias("average_amount"),
                  F.count_if(F.col("transaction_status") == "SUCCESS").alias("successful_transaction_count"),
                  F.count_if(F.col("transaction_status") == "FAILED").alias("failed_transaction_count"))
             .select("transaction_date", "transaction_type", "transaction_status", "channel", "currency",

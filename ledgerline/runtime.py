@@ -50,8 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and work tables.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set - a local session, as in tests - a fresh local
-    folder is created and registered.
+    Only when neither is set, a local session (as in tests) gets a fresh local
+    folder; on a cluster, whose executors could not share one, that is an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -59,6 +59,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root
     root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="ledgerline-checkpoints-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root
