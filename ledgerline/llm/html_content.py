@@ -25,9 +25,10 @@ from ledgerline.llm.linear import Sparse, fit_logistic
 
 # Elements whose content is never text to read; a page without their end tag is skipped to its end.
 SKIPPED = "script|style|template|noscript|textarea|title|iframe|object|svg|math|canvas|select|datalist"
+# Quantifiers are possessive (*+), so malformed tags cannot make the search backtrack.
 MARKUP = re.compile(
-    rf"<!--.*?(?:--!?>|\Z)|<({SKIPPED})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*|[^>]*)>|<[!?/][^>]*>", re.I | re.S)
+    rf"<!--.*?(?:--!?>|\Z)|<({SKIPPED})\b(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>|<[!?/][^>]*+>", re.I | re.S)
 ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|itemprop|aria-hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -98,7 +99,7 @@ def blocks_of(page: str) -> list[Block]:
         if stack[-1].link:
             current.linked += len(text)
 
-    at = 0
+    at, page = 0, page + ">"  # ends a tag that the page leaves open
     for tag in MARKUP.finditer(page):
         if tag.start() > at:
             say(page[at:tag.start()])
@@ -123,7 +124,7 @@ def blocks_of(page: str) -> list[Block]:
             count += 1
             stack.append(_element(name, tag[4], stack[-1]))
             path.append(count)
-    say(page[at:])
+    say(page[at:-1])
     for block in blocks:
         block.text = " ".join(html.unescape("".join(block.parts)).split())
     return [block for block in blocks if block.text]
