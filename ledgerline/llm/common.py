@@ -73,6 +73,17 @@ def texts_of(column: pa.Array) -> list[str]:
     return [text or "" for text in column.to_pylist()]
 
 
+def text_sample(texts: DataFrame, most: int) -> list[str]:
+    """At most ``most`` distinct values of the column ``text``, those with the smallest hashes.
+
+    The largest hash wanted is found first, so tasks send only the rows of the sample.
+    """
+    keyed = texts.select("text", F.xxhash64("text").alias("key"))
+    last = keyed.select("key").distinct().orderBy("key").limit(most).agg(F.max("key")).first()[0]
+    rows = keyed.filter(F.col("key") <= F.lit(last)).groupBy("key").agg(F.min("text").alias("text")).collect()
+    return [row["text"] for row in sorted(rows, key=lambda row: row["key"])]
+
+
 def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all lower-cased (A-Z) words of a batch, end to end, and the offsets where each text begins."""
     words = [text.encode("utf-8", "surrogatepass").lower().split() for text in texts]

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import Batches, corpus, map_batches, texts_of
+from ledgerline.llm.common import Batches, corpus, map_batches, text_sample, texts_of
 from ledgerline.llm.linear import Sparse, fit_logistic
 
 # Elements whose content is never text to read; a page without their end tag is skipped to its end.
@@ -238,8 +238,7 @@ def extract_text(pages: DataFrame, html_col: str = "html", keep: tuple[str, ...]
     The block classifier is trained on the ``sample_pages`` pages with the smallest hashes.
     """
     source = F.coalesce(F.col(html_col).cast("string"), F.lit(""))
-    sample = pages.select(source.alias("html")).orderBy(F.xxhash64("html"), "html").limit(sample_pages).collect()
-    weights = train_blocks([row["html"] for row in sample])
+    weights = train_blocks(text_sample(pages.select(source.alias("text")), sample_pages))
 
     def run(batches: Batches) -> Batches:
         for batch in batches:

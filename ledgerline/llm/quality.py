@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import Batches, corpus, hash_words, map_batches, texts_of
+from ledgerline.llm.common import Batches, corpus, hash_words, map_batches, text_sample, texts_of
 from ledgerline.llm.linear import Sparse, fit_logistic, sigmoid
 
 GOOD, BAD, SILENT = 1, 0, -1
@@ -163,20 +163,20 @@ def train_quality(docs: DataFrame, text_col: str = "text", sample_rows: int = SA
     """Learn a model from the votes on all of ``docs``.
 
     Accuracies come from every document.  The scorer is fitted on the
-    ``sample_rows`` documents with the smallest text hashes.  An empty table
+    ``sample_rows`` distinct texts with the smallest hashes.  An empty table
     gives a model that scores every text 0.5.
     """
     def vote(batches: Batches) -> Batches:
         for batch in batches:
             cast = [votes(text) for text in texts_of(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([pa.array(cast, pa.list_(pa.int32())), batch.column("key")], ["votes", "key"])
+            yield pa.RecordBatch.from_arrays([pa.array(cast, pa.list_(pa.int32()))], ["votes"])
 
-    texts = docs.select(F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
-    tally = map_batches(texts, vote, "votes array<int>, key long").groupBy("votes").agg(F.count("*").alias("n")).collect()
+    texts = docs.select(F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    tally = map_batches(texts, vote, "votes array<int>").groupBy("votes").agg(F.count("*").alias("n")).collect()
     if not tally:
         return QualityModel(Labellers(0.5, np.empty((0, 2)), np.empty((0, 2))), np.zeros(FEATURES), 0.0)
     labellers = estimate_labellers(np.array([row["votes"] for row in tally]), np.array([row["n"] for row in tally], dtype=float))
-    sample = [row["text"] for row in texts.orderBy("key", "text").limit(sample_rows).collect()]
+    sample = text_sample(texts, sample_rows)
     target = labellers.posterior(np.array([votes(text) for text in sample]))
     ones = np.ones((len(sample), 1))
     weights, bias = fit_logistic(shape_features(sample), ones, target, FEATURES, ridge=1e-5, steps=400)
