@@ -8,10 +8,10 @@
    the posterior probability that it is similar enough falls below that same miss probability.
 4. The remaining pairs are confirmed on the full shingle sets, and links are joined to components.
 
-Buckets with many classes are not expanded into pairs.  Their members are compared with the most
-central one.  A member not linked to it can only be linked to others through shingles it shares
-with some text, and its size bounds the size of such a partner; only pairs that pass both bounds
-are compared.  The bounds are exact, so no link is lost to them.
+Buckets with many classes are not expanded into pairs.  Their members are compared on full sets
+with the most central one.  For a member not linked to it, sizes, shared shingles and the ways in
+which two members differ from the centre bound how much the two can have in common; only pairs that
+pass these bounds are compared.  The bounds never fall below the true value, so no link is lost.
 """
 
 from __future__ import annotations
@@ -31,6 +31,9 @@ from ledgerline.llm.components import components
 # Larger buckets are compared through their centre instead of pair by pair.
 PAIRWISE = 24
 
+# 64-bit words of a bitmap of differences.
+BITMAP = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -148,11 +151,10 @@ def label_near(docs: DataFrame, like: Similarity = Similarity(), id_col: str = "
         links = confirmed(pairs, classes, texts, like)
     else:
         crowd = saved(_with_shared(crowds, texts, like))
-        centred = crowd.join(crowd.groupBy("band").agg(F.max_by("id", F.struct(
-            F.col("shared") / F.col("n"), -F.col("id"))).alias("centre")), "band")
-        stars = centred.filter("id != centre").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))
-        links = saved(confirmed(pairs.union(stars), classes, texts, like))
-        links = links.union(confirmed(_beyond_centre(centred, links, like), classes, texts, like))
+        centres = crowd.groupBy("band").agg(F.max_by("id", F.struct(F.col("shared") / F.col("n"), -F.col("id"))).alias("centre"))
+        around = saved(_against_centre(crowd.join(centres, "band"), texts, like))
+        stars = around.filter("linked").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))
+        links = confirmed(pairs.union(_beyond_centre(around, like)), classes, texts, like).union(stars)
 
     found = components(links)
     of_class = classes.select("class", "id").join(found, F.col("id") == F.col("node"), "left").select(
@@ -193,28 +195,64 @@ def _with_shared(crowds: DataFrame, texts: DataFrame, like: Similarity) -> DataF
     return crowds.join(own, "id", "left").withColumn("shared", F.col("n") - F.coalesce("own", F.lit(0))).drop("own", "classes")
 
 
-def _beyond_centre(centred: DataFrame, links: DataFrame, like: Similarity) -> DataFrame:
-    """Pairs of crowded buckets in which one member is not linked to the centre but may be linked to the other.
+def _against_centre(crowd: DataFrame, texts: DataFrame, like: Similarity) -> DataFrame:
+    """Compare members with their centres: ``linked``, and bitmaps of the shingles only one of the two has.
+
+    ``missing`` marks shingles of the centre that the member lacks, ``extra`` those it has beyond the centre.
+    """
+    members = crowd.filter("id != centre").select("id", "centre", "n", "shared").distinct()
+
+    def compare(batches: Batches) -> Batches:
+        for batch in batches:
+            own, central = (shingle_sets(texts_of(batch.column(side)), like.words) for side in ("text", "central"))
+            missing = [np.setdiff1d(c, s, assume_unique=True) for s, c in zip(own, central)]
+            extra = [np.setdiff1d(s, c, assume_unique=True) for s, c in zip(own, central)]
+            linked = [100 * (len(s) - len(e)) >= like.percent * (len(s) + len(m)) for s, m, e in zip(own, missing, extra)]
+            yield pa.RecordBatch.from_arrays([
+                *(batch.column(name) for name in ("id", "centre", "n", "shared")), pa.array(linked, pa.bool_()),
+                *(pa.array([_bitmap(s) for s in side], pa.list_(pa.int64())) for side in (missing, extra))],
+                ["id", "centre", "n", "shared", "linked", "missing", "extra"])
+
+    kind = texts.schema["id"].dataType.simpleString()
+    both = members.join(texts, "id").join(texts.toDF("centre", "central"), "centre")
+    return map_batches(both.select("id", "centre", "n", "shared", "text", "central"), compare,
+                       f"id {kind}, centre {kind}, n long, shared long, linked boolean, missing array<long>, extra array<long>")
+
+
+def _bitmap(shingles: np.ndarray) -> np.ndarray:
+    """Mark each shingle in one of 64 * ``BITMAP`` bits."""
+    bits = np.zeros(BITMAP, dtype=np.uint64)
+    place = shingles % np.uint64(64 * BITMAP)
+    np.bitwise_or.at(bits, place >> np.uint64(6), np.uint64(1) << (place & np.uint64(63)))
+    return bits.view(np.int64)
+
+
+def _beyond_centre(around: DataFrame, like: Similarity) -> DataFrame:
+    """Pairs around one centre in which one member is not linked to the centre but may be linked to the other.
 
     With s shared shingles of n, an intersection is at most s, so a partner has between
     t*n and s*(1+1/t)-n shingles at similarity t.  Sizes are joined in steps of 2 percent.
+    A bit marked for one member alone stands for at least one shingle that the two do not share.
     """
     t = like.percent / 100
 
     def step(size):
         return F.floor(F.log(F.greatest(size, F.lit(1.0))) / math.log(1.02))
 
-    ends = F.struct(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))
-    loose = centred.filter("id != centre").withColumn("ends", ends).join(
-        links.select(F.struct("a", "b").alias("ends")).distinct(), "ends", "left_anti")
+    def alone(one, other):
+        return sum(F.bit_count(F.get(one, F.lit(i)).bitwiseAND(F.bitwise_not(F.get(other, F.lit(i))))) for i in range(BITMAP))
+
     lowest, highest = t * F.col("n") - 1e-6, F.col("shared") * (1 + 1 / t) - F.col("n") + 1e-6
-    loose = loose.filter(lowest <= highest).select(
-        F.col("band").alias("of_band"), F.col("id").alias("x"), F.col("n").alias("x_n"), F.col("shared").alias("x_shared"),
+    loose = around.filter(~F.col("linked") & (lowest <= highest)).select(
+        F.col("centre").alias("of_centre"), F.col("id").alias("x"), F.col("n").alias("x_n"),
+        F.col("shared").alias("x_shared"), F.col("missing").alias("x_missing"), F.col("extra").alias("x_extra"),
         F.explode(F.sequence(step(lowest), step(highest))).alias("of_step"))
-    others = centred.withColumn("step", step(F.col("n").cast("double")))
-    overlap = F.least("shared", "x_shared")
+    others = around.withColumn("step", step(F.col("n").cast("double")))
+    overlap = F.least("shared", "x_shared",
+                      F.col("n") - alone("extra", "x_extra") - alone("x_missing", "missing"),
+                      F.col("x_n") - alone("x_extra", "extra") - alone("missing", "x_missing"))
     possible = 100 * overlap >= like.percent * (F.col("n") + F.col("x_n") - overlap)
-    both = (F.col("band") == F.col("of_band")) & (F.col("step") == F.col("of_step")) & (F.col("id") != F.col("x")) & possible
+    both = (F.col("centre") == F.col("of_centre")) & (F.col("step") == F.col("of_step")) & (F.col("id") != F.col("x")) & possible
     return others.join(loose, both).select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b"))
 
 

@@ -77,6 +77,10 @@ def test_near_copies_match_brute_force(spark, words, percent):
         base = rng.choices(vocabulary, k=200)
         for member in range(size):
             texts[group * 100 + member] = edited(base, rng.randrange(0, 12), rng)
+        if group == 0:
+            # a family inside the crowd: too far from most members, close to each other
+            cousin = edited(base, 9, rng).split()
+            texts |= {900 + member: edited(cousin, rng.randrange(0, 4), rng) for member in range(12)}
     docs = table(spark, list(texts.items()))
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in label_near(docs, Similarity(words=words, percent=percent)).collect()}
     assert found == brute_force(texts, words, percent)
