@@ -12,6 +12,7 @@ inflected forms.  Only features that tell the categories apart are kept.
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +31,7 @@ RIDGE = 1e-5
 LEAST_Z = 2.0
 LEAST_LIFT = 3.0
 BEGINNINGS = (4, 5, 6)
+SLICE = 250  # texts whose features are held at a time
 
 # punctuation separates words, A-Z are lower-cased
 _WORDS = bytes.maketrans(string.punctuation.encode() + string.ascii_uppercase.encode(),
@@ -52,6 +54,13 @@ def word_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.tile(rows, len(forms)), np.concatenate([hash_words(form)[codes] for form in forms])
 
 
+def in_slices(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``word_features`` of ``SLICE`` texts at a time, rows numbered through."""
+    for start in range(0, len(texts), SLICE):
+        rows, hashes = word_features(texts[start:start + SLICE])
+        yield rows + start, hashes
+
+
 @dataclass
 class ToxicityChain:
     """Models of all categories in order; ``features`` are the sorted hashes of the features in use."""
@@ -62,11 +71,12 @@ class ToxicityChain:
 
     def entries(self, texts: list[str]) -> Sparse:
         """Features in use of each text, scaled to length one: a single telling word counts in full."""
-        rows, hashes = word_features(texts)
-        at = np.minimum(np.searchsorted(self.features, hashes), max(0, len(self.features) - 1))
-        known = self.features[at] == hashes if len(self.features) else np.zeros(len(hashes), dtype=bool)
-        pairs = np.unique(rows[known] * len(self.features) + at[known]) if known.any() else np.empty(0, dtype=np.int64)
-        width = max(1, len(self.features))
+        width, found = max(1, len(self.features)), [np.empty(0, dtype=np.int64)]
+        for rows, hashes in in_slices(texts) if len(self.features) else ():
+            at = np.minimum(np.searchsorted(self.features, hashes), width - 1)
+            known = self.features[at] == hashes
+            found.append(np.unique(rows[known] * width + at[known]))
+        pairs = np.concatenate(found)
         row = pairs // width
         return Sparse(len(texts), row, pairs % width, 1 / np.sqrt(np.bincount(row, minlength=len(texts))[row]))
 
@@ -87,18 +97,24 @@ def _inputs(earlier: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(earlier)), earlier])
 
 
-def telling_features(rows: np.ndarray, hashes: np.ndarray, target: np.ndarray, most: int = MOST_FEATURES) -> np.ndarray:
+def telling_features(texts: list[str], target: np.ndarray, most: int = MOST_FEATURES) -> np.ndarray:
     """The features most strongly associated with any category, by the two-proportion z score.
 
     A feature must occur in at least three documents of the category, and its
     documents must belong to it ``LEAST_LIFT`` times as often as others do.
     """
-    distinct, code = np.unique(hashes, return_inverse=True)
-    seen = np.unique(code.astype(np.int64) * len(target) + rows)
-    feature, row = seen // len(target), seen % len(target)
-    holders, best = np.bincount(feature, minlength=len(distinct)), np.zeros(len(distinct))
-    for wanted in target.T:
-        inside = np.bincount(feature, wanted[row], minlength=len(distinct))
+    distinct, counts = np.empty(0, dtype=np.uint64), np.empty((0, 1 + target.shape[1]))
+    for rows, hashes in in_slices(texts):
+        new, code = np.unique(hashes, return_inverse=True)
+        seen = np.unique(code.astype(np.int64) * len(target) + rows)
+        feature, row = seen // len(target), seen % len(target)
+        more = np.column_stack([np.bincount(feature, weight[row], minlength=len(new))
+                                for weight in (np.ones(len(target)), *target.T)])
+        distinct, code = np.unique(np.concatenate([distinct, new]), return_inverse=True)
+        counts = np.column_stack([np.bincount(code, column, minlength=len(distinct))
+                                  for column in np.concatenate([counts, more]).T])
+    holders, best = counts[:, 0], np.zeros(len(distinct))
+    for wanted, inside in zip(target.T, counts[:, 1:].T):
         positives = max(1.0, wanted.sum())
         share = holders / len(target)
         lift = inside / positives - (holders - inside) / max(1.0, len(target) - positives)
@@ -111,8 +127,7 @@ def telling_features(rows: np.ndarray, hashes: np.ndarray, target: np.ndarray, m
 
 def fit_chain(texts: list[str], labels: np.ndarray, categories: list[str], folds: int = FOLDS) -> ToxicityChain:
     """Train a chain on labelled texts; ``labels`` has a 0/1 column for each category, in chain order."""
-    rows, hashes = word_features(texts)
-    chain = ToxicityChain(categories, telling_features(rows, hashes, labels.astype(float)), [])
+    chain = ToxicityChain(categories, telling_features(texts, labels.astype(float)), [])
     data, width = chain.entries(texts), max(1, len(chain.features))
     fold, earlier = np.arange(len(texts)) % folds, np.empty((len(texts), 0))
     for target in labels.T.astype(float):
