@@ -44,7 +44,7 @@ def usable_customer_events(changes: DataFrame) -> DataFrame:
     ev = of_entity(changes, "customer").select(
         strip("event_id").alias("event_id"),
         F.lower(strip("operation")).alias("operation"),
-        strip("customer_id").alias("customer_id"),
+        blank_to_null("customer_id").alias("customer_id"),
         F.lower(strip("attribute")).alias("attribute"),
         strip("new_value").alias("new_value"),
         parse_timestamp("change_timestamp").alias("change_ts"),
@@ -65,7 +65,7 @@ def usable_account_events(changes: DataFrame) -> DataFrame:
         strip("event_id").alias("event_id"),
         entity_of().alias("entity"),
         F.lower(strip("operation")).alias("operation"),
-        strip("account_id").alias("account_id"),
+        blank_to_null("account_id").alias("account_id"),
         strip("batch_id").alias("batch_id"),
         "file_name", "landed_at")
     usable = ev.where(F.col("operation").isin(VALID_OPERATIONS) & F.col("account_id").isNotNull()

@@ -5,8 +5,9 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from ledgerline.feeds import ACCOUNT_CHANGES, CUSTOMER_CHANGES
 from ledgerline.functions.money import mean_half_up
-from ledgerline.plans import loans, rates, transactions
+from ledgerline.plans import changes, loans, rates, transactions
 
 
 def test_mean_is_rounded_once(spark):
@@ -68,3 +69,12 @@ def test_monitor_finds_velocity_across_midnight(spark, tmp_path):
     land("b.csv", "U", 1, dt.datetime(2024, 1, 1, 23, 59, 50))
     monitor.run(spark)
     assert [tuple(r) for r in monitor.fraud_summary(spark).collect()] == [(dt.date(2024, 1, 2), "VELOCITY", count - 1, 1)]
+
+
+def test_event_with_a_blank_key_is_rejected_and_not_usable(spark, sf001):
+    for feed, usable in ((CUSTOMER_CHANGES, changes.usable_customer_events), (ACCOUNT_CHANGES, changes.usable_account_events)):
+        event = usable(changes.raw_changes(spark, sf001)).select("event_id").first()[0]
+        rows = changes.raw_changes(spark, sf001).where(F.trim("event_id") == event).limit(1)
+        blank = rows.withColumn(feed.key, F.lit(" \t"))
+        assert (usable(rows).count(), changes.history_rejects(rows, feed).count()) == (1, 0)
+        assert (usable(blank).count(), changes.history_rejects(blank, feed).count()) == (0, 1)
