@@ -7,7 +7,7 @@ acc AS (SELECT trim(account_id, ' ' || chr(9)) AS account_id, trim(account_numbe
 sa AS (SELECT * FROM (SELECT * FROM acc WHERE account_id IS NOT NULL) QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY landed_at DESC, file_name DESC, account_number NULLS FIRST, customer_id NULLS FIRST, branch_id NULLS FIRST, account_type NULLS FIRST, balance NULLS FIRST, minimum_balance NULLS FIRST, interest_rate NULLS FIRST, opened_date NULLS FIRST, account_status NULLS FIRST) = 1),
 aev AS (SELECT trim(event_id, ' ' || chr(9)) AS event_id, lower(trim(entity, ' ' || chr(9))) AS entity, lower(trim(operation, ' ' || chr(9))) AS operation,
   trim(account_id, ' ' || chr(9)) AS account_id, trim(batch_id, ' ' || chr(9)) AS batch_id, file_name, landed_at FROM change_events WHERE lower(trim(entity, ' ' || chr(9))) = 'account'),
-aue AS (SELECT * FROM (SELECT * FROM aev WHERE operation IN ('insert','update','delete') AND account_id IS NOT NULL AND coalesce(regexp_full_match(batch_id, '[0-9]{10}'), false)) QUALIFY event_id IS NULL OR row_number() OVER (PARTITION BY event_id ORDER BY landed_at, file_name, entity NULLS FIRST, operation NULLS FIRST, account_id NULLS FIRST, batch_id NULLS FIRST) = 1),
+aue AS (SELECT * FROM (SELECT * FROM aev WHERE operation IN ('insert','update','delete') AND account_id <> '' AND coalesce(regexp_full_match(batch_id, '[0-9]{10}'), false)) QUALIFY event_id IS NULL OR row_number() OVER (PARTITION BY event_id ORDER BY landed_at, file_name, entity NULLS FIRST, operation NULLS FIRST, account_id NULLS FIRST, batch_id NULLS FIRST) = 1),
 aai AS (SELECT aue.account_id, sa.account_number, sa.customer_id, sa.branch_id, sa.account_type, sa.balance, sa.minimum_balance, sa.interest_rate, sa.opened_date, sa.account_status, aue.operation AS _operation, aue.batch_id AS _batch_id, aue.event_id AS _event_id, aue.entity AS _entity FROM aue LEFT JOIN sa ON aue.account_id = sa.account_id),
 acn AS (SELECT * FROM aai QUALIFY row_number() OVER (PARTITION BY account_id, _batch_id ORDER BY _event_id DESC NULLS LAST) = 1),
 ahs AS (SELECT account_id, account_number, customer_id, branch_id, account_type, balance, minimum_balance, interest_rate, opened_date, account_status, _batch_id AS __START_AT, lead(_batch_id) OVER (PARTITION BY account_id ORDER BY _batch_id) AS __END_AT, _operation FROM acn),

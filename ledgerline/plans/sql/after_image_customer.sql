@@ -12,7 +12,7 @@ ev AS (
   FROM change_events WHERE lower(trim(entity, ' ' || chr(9))) = 'customer'
 ), ue AS (
   SELECT * FROM ev
-  WHERE operation IN ('insert','update','delete') AND customer_id IS NOT NULL AND change_ts IS NOT NULL
+  WHERE operation IN ('insert','update','delete') AND customer_id <> '' AND change_ts IS NOT NULL
   QUALIFY event_id IS NULL OR row_number() OVER (PARTITION BY event_id ORDER BY landed_at, file_name, operation NULLS FIRST,
           customer_id NULLS FIRST, change_ts NULLS FIRST, event_ts NULLS FIRST) = 1
 ),

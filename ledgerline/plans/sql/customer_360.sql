@@ -5,7 +5,7 @@ scu AS (SELECT * FROM (SELECT * FROM cuc WHERE customer_id IS NOT NULL) QUALIFY
 cev AS (SELECT trim(event_id, ' ' || chr(9)) AS event_id, lower(trim(operation, ' ' || chr(9))) AS operation, trim(customer_id, ' ' || chr(9)) AS customer_id,
   lower(trim(attribute, ' ' || chr(9))) AS attribute, trim(new_value, ' ' || chr(9)) AS new_value, try_strptime(trim(change_timestamp, ' ' || chr(9)), '%Y-%m-%d %H:%M:%S') AS change_ts, try_strptime(trim(event_timestamp, ' ' || chr(9)), '%Y-%m-%d %H:%M:%S') AS event_ts,
   file_name, landed_at FROM change_events WHERE lower(trim(entity, ' ' || chr(9))) = 'customer'),
-cue AS (SELECT * FROM (SELECT * FROM cev WHERE operation IN ('insert','update','delete') AND customer_id IS NOT NULL AND change_ts IS NOT NULL) QUALIFY event_id IS NULL OR row_number() OVER (PARTITION BY event_id ORDER BY landed_at, file_name, operation NULLS FIRST, customer_id NULLS FIRST, attribute NULLS FIRST, new_value NULLS FIRST, change_ts NULLS FIRST, event_ts NULLS FIRST) = 1),
+cue AS (SELECT * FROM (SELECT * FROM cev WHERE operation IN ('insert','update','delete') AND customer_id <> '' AND change_ts IS NOT NULL) QUALIFY event_id IS NULL OR row_number() OVER (PARTITION BY event_id ORDER BY landed_at, file_name, operation NULLS FIRST, customer_id NULLS FIRST, attribute NULLS FIRST, new_value NULLS FIRST, change_ts NULLS FIRST, event_ts NULLS FIRST) = 1),
 cai AS (SELECT cue.customer_id, scu.branch_id, scu.first_name, scu.last_name, scu.gender, scu.dob, scu.mobile_number, scu.email, scu.pan_number, scu.aadhaar_number, scu.occupation, scu.annual_income, scu.city, scu.state, scu.customer_status, cue.operation AS _op, cue.change_ts AS _seq, cue.event_id AS _eid FROM cue LEFT JOIN scu ON cue.customer_id = scu.customer_id),
 ccn AS (SELECT * FROM cai QUALIFY row_number() OVER (PARTITION BY customer_id, _seq ORDER BY _eid DESC NULLS LAST) = 1),
 chs AS (SELECT customer_id, branch_id, first_name, last_name, gender, dob, mobile_number, email, pan_number, aadhaar_number, occupation, annual_income, city, state, customer_status, _seq AS __START_AT, lead(_seq) OVER (PARTITION BY customer_id ORDER BY _seq) AS __END_AT, _op FROM ccn),

@@ -4,7 +4,7 @@ cuc AS (SELECT trim(customer_id, ' ' || chr(9)) AS customer_id, trim(branch_id,
 cev AS (SELECT trim(event_id, ' ' || chr(9)) AS event_id, lower(trim(operation, ' ' || chr(9))) AS operation, trim(customer_id, ' ' || chr(9)) AS customer_id,
   lower(trim(attribute, ' ' || chr(9))) AS attribute, trim(new_value, ' ' || chr(9)) AS new_value, try_strptime(trim(change_timestamp, ' ' || chr(9)), '%Y-%m-%d %H:%M:%S') AS change_ts, try_strptime(trim(event_timestamp, ' ' || chr(9)), '%Y-%m-%d %H:%M:%S') AS event_ts,
   file_name, landed_at FROM change_events WHERE lower(trim(entity, ' ' || chr(9))) = 'customer'),
-cue AS (SELECT * FROM (SELECT * FROM cev WHERE operation IN ('insert','update','delete') AND customer_id IS NOT NULL AND change_ts IS NOT NULL) QUALIFY event_id IS NULL OR row_number() OVER (PARTITION BY event_id ORDER BY landed_at, file_name, operation NULLS FIRST, customer_id NULLS FIRST, attribute NULLS FIRST, new_value NULLS FIRST, change_ts NULLS FIRST, event_ts NULLS FIRST) = 1),
+cue AS (SELECT * FROM (SELECT * FROM cev WHERE operation IN ('insert','update','delete') AND customer_id <> '' AND change_ts IS NOT NULL) QUALIFY event_id IS NULL OR row_number() OVER (PARTITION BY event_id ORDER BY landed_at, file_name, operation NULLS FIRST, customer_id NULLS FIRST, attribute NULLS FIRST, new_value NULLS FIRST, change_ts NULLS FIRST, event_ts NULLS FIRST) = 1),
 dlv AS (SELECT * FROM cuc WHERE customer_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY customer_id, landed_at ORDER BY file_name DESC, branch_id NULLS FIRST, first_name NULLS FIRST, last_name NULLS FIRST, gender NULLS FIRST, dob NULLS FIRST, mobile_number NULLS FIRST, email NULLS FIRST, pan_number NULLS FIRST, aadhaar_number NULLS FIRST, occupation NULLS FIRST, annual_income NULLS FIRST, city NULLS FIRST, state NULLS FIRST, customer_status NULLS FIRST) = 1),
 cnt AS (SELECT * FROM cue QUALIFY row_number() OVER (PARTITION BY customer_id, change_ts ORDER BY event_id DESC NULLS LAST, operation DESC, attribute DESC NULLS LAST, new_value DESC NULLS LAST) = 1),
 rec AS (SELECT customer_id, landed_at AS _time, 0 AS _rank, CAST(NULL AS VARCHAR) AS _eid, 'insert' AS _op, branch_id, true AS _s_branch_id, first_name, true AS _s_first_name, last_name, true AS _s_last_name, gender, true AS _s_gender, dob, true AS _s_dob, mobile_number, true AS _s_mobile_number, email, true AS _s_email, pan_number, true AS _s_pan_number, aadhaar_number, true AS _s_aadhaar_number, occupation, true AS _s_occupation, annual_income, true AS _s_annual_income, city, true AS _s_city, state, true AS _s_state, customer_status, true AS _s_customer_status FROM dlv UNION ALL SELECT customer_id, change_ts, 1, event_id, operation, CASE WHEN operation = 'delete' THEN NULL ELSE trim(_new, ' ' || chr(9)) END, operation = 'delete' OR coalesce(attribute = 'branch_id', false), CASE WHEN operation = 'delete' THEN NULL ELSE trim(_new, ' ' || chr(9)) END, operation = 'delete' OR coalesce(attribute = 'first_name', false), CASE WHEN operation = 'delete' THEN NULL ELSE trim(_new, ' ' || chr(9)) END, operation = 'delete' OR coalesce(attribute = 'last_name', false), CASE WHEN operation = 'delete' THEN NULL ELSE upper(left(trim(_new, ' ' || chr(9)),1)) || lower(substr(trim(_new, ' ' || chr(9)),2)) END, operation = 'delete' OR coalesce(attribute = 'gender', false), CASE WHEN operation = 'delete' THEN NULL ELSE CAST(try_strptime(trim(_new, ' ' || chr(9)), '%Y-%m-%d') AS DATE) END, operation = 'delete' OR coalesce(attribute = 'dob', false), CASE WHEN operation = 'delete' THEN NULL ELSE trim(_new, ' ' || chr(9)) END, operation = 'delete' OR coalesce(attribute = 'mobile_number', false), CASE WHEN operation = 'delete' THEN NULL ELSE lower(trim(_new, ' ' || chr(9))) END, operation = 'delete' OR coalesce(attribute = 'email', false), CASE WHEN operation = 'delete' THEN NULL ELSE trim(_new, ' ' || chr(9)) END, operation = 'delete' OR coalesce(attribute = 'pan_number', false), CASE WHEN operation = 'delete' THEN NULL ELSE trim(_new, ' ' || chr(9)) END, operation = 'delete' OR coalesce(attribute = 'aadhaar_number', false), CASE WHEN operation = 'delete' THEN NULL ELSE trim(_new, ' ' || chr(9)) END, operation = 'delete' OR coalesce(attribute = 'occupation', false), CASE WHEN operation = 'delete' THEN NULL ELSE CASE WHEN regexp_full_match(trim(_new, ' ' || chr(9)), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(_new, ' ' || chr(9)) AS DOUBLE) END END, operation = 'delete' OR coalesce(attribute = 'annual_income', false), CASE WHEN operation = 'delete' THEN NULL ELSE trim(_new, ' ' || chr(9)) END, operation = 'delete' OR coalesce(attribute = 'city', false), CASE WHEN operation = 'delete' THEN NULL ELSE trim(_new, ' ' || chr(9)) END, operation = 'delete' OR coalesce(attribute = 'state', false), CASE WHEN operation = 'delete' THEN NULL ELSE upper(trim(_new, ' ' || chr(9))) END, operation = 'delete' OR coalesce(attribute = 'customer_status', false) FROM (SELECT *, new_value AS _new FROM cnt)),
