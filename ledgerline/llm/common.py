@@ -44,14 +44,14 @@ def corpus(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def saved(df: DataFrame) -> DataFrame:
+def saved(df: DataFrame, **options: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
     Cuts the lineage: what follows reads finished files, so a lost executor
     costs only its own tasks.
     """
     path = f"{checkpoint_root(df.sparkSession)}/work-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -5,12 +5,11 @@ their losses per token says how much more the document resembles the target.
 Both are interpolated bigram models over one vocabulary and one set of bigrams,
 so only their counts differ.
 
-N-grams are counted over all documents.  Tasks send sorted hashes with counts,
-dealt out by hash, so frequent n-grams are summed before the shuffle.  Words and
-bigrams that occur at least ``LEAST_RATE`` times per byte of text enter the models.
-A word takes two bytes or more, so at most 1 / ``LEAST_RATE`` n-grams can, whatever
-the size of the corpus; that bounds what is sent to the tasks.  All other words
-share one unknown-word count.
+Words and bigrams that occur at least ``LEAST_COUNT`` times enter the models,
+whatever the size of the corpus; all other words share one unknown-word count.
+The models grow with the corpus, so they stay a table, dealt out by hash.  To
+score texts, a block of them asks that table once for each of its distinct
+n-grams: a frequent n-gram costs one entry a block, not one an occurrence.
 """
 
 from __future__ import annotations
@@ -19,15 +18,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from ledgerline.llm.common import Batches, chained, corpus, map_batches, texts_of, word_hashes
+from ledgerline.llm.common import Batches, chained, corpus, map_batches, saved, texts_of, word_hashes
 
-LEAST_RATE = 2e-7
 LEAST_COUNT = 2
 BIGRAM_WEIGHT = 0.6
 BUCKET_BYTES = 16 << 20  # text whose n-grams one task sums
+BLOCK_BYTES = 16 << 20   # text that asks for its n-grams together
+ROWS_AT_ONCE = 250
+KEY_BITS = 40
 FLUSH_NGRAMS = 4_000_000
 
 # The two lowest bits of an n-gram's key tell whether it is a bigram and whether it was seen in the target.
@@ -37,10 +41,10 @@ BIGRAM, TARGET = np.uint64(1), np.uint64(2)
 def ngram_keys(texts: list[str], bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys of all words and of the bigram ending at each word, and the offsets of the texts.
 
-    A key has ``bits`` + 32 bits.  The first word of a text has no bigram; its bigram key is 0.
+    A key has ``bits`` bits for its bucket and ``KEY_BITS`` within it.  The first word of a text has no bigram; its bigram key is 0.
     """
     hashes, offsets = word_hashes(texts)
-    shift = np.uint64(32 - bits)
+    shift = np.uint64(64 - KEY_BITS - bits)
     words = (hashes >> shift) & ~np.uint64(3)
     pairs = np.zeros(len(hashes), dtype=np.uint64)
     if len(hashes) > 1:
@@ -49,18 +53,59 @@ def ngram_keys(texts: list[str], bits: int) -> tuple[np.ndarray, np.ndarray, np.
     return words, pairs, offsets
 
 
+def by_bucket(keys: np.ndarray) -> list[tuple[int, slice]]:
+    """Buckets of the sorted ``keys``, and where each lies."""
+    buckets = (keys >> np.uint64(KEY_BITS)).astype(np.int64)
+    borders = np.flatnonzero(np.diff(buckets, prepend=-1, append=-1)) if len(keys) else []
+    return [(int(buckets[a]), slice(a, b)) for a, b in zip(borders[:-1], borders[1:])]
+
+
+def to_planes(numbers: np.ndarray) -> bytes:
+    """Whole numbers as all their lowest bytes, then all their second ones, and so on: the high ones are mostly 0 and compress well."""
+    return numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as the steps between them."""
+    return to_planes(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpack_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(from_planes(data), dtype=np.uint64)
+
+
+def unpack_counts(data: bytes) -> np.ndarray:
+    return from_planes(data).astype(np.int64).reshape(2, -1).T
+
+
 @dataclass
 class LanguageModels:
-    """Counts (columns: background, target) of the n-grams with sorted ``keys``; words under the threshold are in ``unknown``."""
+    """The table ``ngrams`` holds, per bucket, sorted keys and their counts (background, target).
+
+    Words under the threshold are in ``unknown``; ``vocabulary`` counts them as one.
+    """
 
+    ngrams: DataFrame
     bits: int
-    keys: np.ndarray
-    counts: np.ndarray
+    vocabulary: int
     unknown: np.ndarray
     total: np.ndarray
 
-    def __post_init__(self):
-        self.vocabulary = int((self.keys & BIGRAM == 0).sum()) + 1
+
+@dataclass
+class BlockModels:
+    """The part of the models that a block of texts needs: sorted ``keys`` and their ``counts``."""
+
+    bits: int
+    vocabulary: int
+    unknown: np.ndarray
+    total: np.ndarray
+    keys: np.ndarray
+    counts: np.ndarray
 
     def count(self, keys: np.ndarray) -> np.ndarray:
         if len(self.keys) == 0:
@@ -91,17 +136,15 @@ def train_models(docs: DataFrame, text_col: str = "text", target_col: str = "in_
     rows = docs.select(F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),
                        F.coalesce(F.col(target_col).cast("boolean"), F.lit(False)).alias("target"))
     size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    bits = min(31, max(0, int(size // BUCKET_BYTES).bit_length()))
+    bits = min(64 - KEY_BITS, max(0, int(size // BUCKET_BYTES).bit_length()))
 
     def pack(keys: list[np.ndarray]) -> pa.RecordBatch:
         distinct, counts = np.unique(np.concatenate(keys), return_counts=True)
-        buckets = (distinct >> np.uint64(32)).astype(np.int64)
-        borders = np.flatnonzero(np.diff(buckets, prepend=-1, append=-1))
-        parts = list(zip(borders[:-1], borders[1:])) if len(distinct) else []
+        parts = by_bucket(distinct)
         return pa.RecordBatch.from_arrays([
-            pa.array([buckets[a] for a, _ in parts], pa.int64()),
-            pa.array([distinct[a:b].astype(np.uint32).tobytes() for a, b in parts], pa.binary()),
-            pa.array([counts[a:b].astype(np.uint32).tobytes() for a, b in parts], pa.binary())], ["bucket", "keys", "counts"])
+            pa.array([bucket for bucket, _ in parts], pa.int64()),
+            pa.array([pack_keys(distinct[part]) for _, part in parts], pa.binary()),
+            pa.array([to_planes(counts[part]) for _, part in parts], pa.binary())], ["bucket", "keys", "counts"])
 
     def count(batches: Batches) -> Batches:
         waiting, size = [], 0
@@ -116,56 +159,111 @@ def train_models(docs: DataFrame, text_col: str = "text", target_col: str = "in_
         if size:
             yield pack(waiting)
 
-    least = max(LEAST_COUNT, int(np.ceil(size * LEAST_RATE)))
-
     def sum_bucket(table: pa.Table) -> pa.Table:
         keys, counts = _unpack(table)
-        words, kept = keys & np.uint32(BIGRAM) == 0, counts[:, 0] >= least
-        full = keys[kept].astype(np.uint64) | np.uint64(table.column("bucket")[0].as_py()) << np.uint64(32)
-        return pa.table({"keys": [full.tobytes()], "counts": [counts[kept].tobytes()],
-                         "total": [counts[words].sum(axis=0)], "unknown": [counts[words & ~kept].sum(axis=0)]})
+        words, kept = keys & BIGRAM == 0, counts[:, 0] >= LEAST_COUNT
+        sums = [(words & kept).sum(), *counts[words & ~kept].sum(axis=0), *counts[words].sum(axis=0)]
+        return pa.table({"bucket": table.column("bucket")[:1], "keys": [pack_keys(keys[kept])],
+                         "counts": [to_planes(counts[kept].T.ravel())], "sums": [sums]})
 
     packed = map_batches(rows, count, "bucket long, keys binary, counts binary")
-    parts = packed.groupBy("bucket").applyInArrow(
-        sum_bucket, "keys binary, counts binary, total array<long>, unknown array<long>").collect()  # bounded by LEAST_RATE
-    keys = np.frombuffer(b"".join(part["keys"] for part in parts), np.uint64)
-    counts = np.frombuffer(b"".join(part["counts"] for part in parts), np.int64).reshape(-1, 2)
-    order = np.argsort(keys)
-    return LanguageModels(bits, keys[order], counts[order].astype(np.float64),
-                          *(sum((np.array(part[name], dtype=float) for part in parts), np.zeros(2)) for name in ("unknown", "total")))
+    ngrams = saved(packed.groupBy("bucket").applyInArrow(sum_bucket, "bucket long, keys binary, counts binary, sums array<long>"))
+    known, *others = (x or 0 for x in ngrams.agg(*(F.sum(F.col("sums")[i]) for i in range(5))).first())
+    return LanguageModels(ngrams.drop("sums"), bits, known + 1, np.array(others[:2], dtype=float), np.array(others[2:], dtype=float))
 
 
 def _unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys of a bucket, without the target flag, and their background and target counts."""
-    keys = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.uint32)
-    counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint32).astype(np.int64)
-    in_target = keys & np.uint32(TARGET) > 0
-    distinct, code = np.unique(keys & ~np.uint32(TARGET), return_inverse=True)
+    keys = np.concatenate([unpack_keys(part) for part in table.column("keys").to_pylist()])
+    counts = np.concatenate([from_planes(part) for part in table.column("counts").to_pylist()]).astype(np.int64)
+    in_target = keys & TARGET > 0
+    distinct, code = np.unique(keys & ~TARGET, return_inverse=True)
     return distinct, np.stack([np.bincount(code, counts, minlength=len(distinct)),
                                np.bincount(code[in_target], counts[in_target], minlength=len(distinct))], axis=1).astype(np.int64)
 
 
+def in_blocks(docs: DataFrame) -> DataFrame:
+    """Store ``docs`` with a number ``block`` for each run of rows whose column ``text`` has about ``BLOCK_BYTES``."""
+    def deal(batches: Batches) -> Batches:
+        first, size = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            lengths = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+            ends = size + np.cumsum(lengths, dtype=np.int64)
+            size = int(ends[-1]) if len(ends) else size
+            yield pa.RecordBatch.from_arrays([pa.array(first + ends // BLOCK_BYTES), *batch.columns], ["block", *batch.schema.names])
+
+    return saved(map_batches(docs, deal, StructType([StructField("block", LongType()), *docs.schema])), compression="zstd")
+
+
 def score_texts(docs: DataFrame, models: LanguageModels, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For every row the id, ``n_words``, ``target_loss``, ``background_loss`` (nats per word) and their ``difference``.
 
     The lower the difference, the more a text resembles the target.  Texts
     without words, or NULL, have NULL losses.
     """
-    spark, names = docs.sparkSession, ["bits", "keys", "counts", "unknown", "total"]
-    shipped = spark.sparkContext.broadcast([getattr(models, name) for name in names])
+    return score_blocks(in_blocks(docs.select(F.col(id_col), F.col(text_col).cast("string").alias("text"))), models, id_col)
 
-    def run(batches: Batches) -> Batches:
-        own = LanguageModels(*shipped.value)
-        for batch in batches:
-            sizes, losses = own.losses(texts_of(batch.column("text")))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes), *(pa.array(x, from_pandas=True) for x in (
-                    losses[:, 1], losses[:, 0], losses[:, 1] - losses[:, 0]))],
-                [id_col, "n_words", "target_loss", "background_loss", "difference"])
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return map_batches(docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")), run,
-                       f"{id_col} {kind}, n_words long, target_loss double, background_loss double, difference double")
+def score_blocks(blocks: DataFrame, models: LanguageModels, id_col: str = "doc_id") -> DataFrame:
+    """``score_texts`` for rows from ``in_blocks``."""
+    kind = blocks.schema[id_col].dataType.simpleString()
+    bits, scale = models.bits, (models.bits, models.vocabulary, models.unknown, models.total)
+
+    def request(block: int, keys: list[np.ndarray]) -> pa.RecordBatch:
+        distinct = np.unique(np.concatenate(keys))
+        parts = by_bucket(distinct)
+        return pa.RecordBatch.from_arrays([
+            pa.array([bucket for bucket, _ in parts], pa.int64()), pa.array([block] * len(parts), pa.int64()),
+            pa.array([pack_keys(distinct[part]) for _, part in parts], pa.binary())], ["bucket", "block", "keys"])
+
+    def ask(batches: Batches) -> Batches:
+        waiting, last = [], None
+        for batch in batches:
+            blocks = batch.column("block").to_numpy()
+            for block in np.unique(blocks).tolist():
+                if waiting and block != last:
+                    yield request(last, waiting)
+                    waiting = []
+                words, pairs, _ = ngram_keys(texts_of(batch.column("text").filter(pa.array(blocks == block))), bits)
+                waiting.append(np.unique(np.concatenate([words, pairs[pairs > 0]])))
+                last = block
+        if waiting:
+            yield request(last, waiting)
+
+    def answer(batches: Batches) -> Batches:
+        here = keys = counts = None
+        for batch in batches:
+            found = []
+            for bucket, block, wanted, known in zip(*(column.to_pylist() for column in batch.columns)):
+                wanted = unpack_keys(wanted)
+                if block is None:  # the models' own row comes first
+                    here, keys, counts = bucket, wanted, unpack_counts(known)
+                elif bucket == here and len(keys):
+                    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+                    at = at[keys[at] == wanted]
+                    found.append((block, pack_keys(keys[at]), to_planes(counts[at].T.ravel())))
+            yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in found], form) for i, form in enumerate(
+                (pa.int64(), pa.binary(), pa.binary()))], ["block", "keys", "counts"])
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        keys = np.concatenate([np.empty(0, np.uint64), *map(unpack_keys, answers.column("keys").to_pylist())])
+        counts = np.concatenate([np.empty((0, 2), np.int64), *map(unpack_counts, answers.column("counts").to_pylist())])
+        order = np.argsort(keys)
+        own = BlockModels(*scale, keys[order], counts[order].astype(np.float64))
+        parts = [own.losses(texts_of(batch.column("text"))) for batch in texts.to_batches(max_chunksize=ROWS_AT_ONCE)]
+        sizes, losses = (np.concatenate(column) for column in zip(*parts))
+        return pa.table([texts.column("id"), pa.array(sizes), *(pa.array(x, from_pandas=True) for x in (
+            losses[:, 1], losses[:, 0], losses[:, 1] - losses[:, 0]))],
+            names=[id_col, "n_words", "target_loss", "background_loss", "difference"])
+
+    blocks = blocks.select("block", F.col(id_col).alias("id"), "text")
+    asked = map_batches(blocks.select("block", "text"), ask, "bucket long, block long, keys binary")
+    both = models.ngrams.select("bucket", F.lit(None).cast("long").alias("block"), "keys", "counts").unionByName(
+        asked.withColumn("counts", F.lit(None).cast("binary")))
+    answers = map_batches(both.repartition("bucket").sortWithinPartitions("bucket", F.col("block").asc_nulls_first()), answer,
+                          "block long, keys binary, counts binary")
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        score, f"{id_col} {kind}, n_words long, target_loss double, background_loss double, difference double")
 
 
 def document_lm_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,4 +271,5 @@ def document_lm_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = corpus(spark, folder, "documents"), corpus(spark, folder, "labels")
     wanted = labels.filter("quality = 1 AND toxic = 0").select(F.col("doc_id").alias("labelled"), F.lit(True).alias("in_target")).distinct()
     flagged = docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("labelled"), "left")
-    return score_texts(docs, train_models(flagged))
+    blocks = in_blocks(flagged.select("doc_id", "text", "in_target"))
+    return score_blocks(blocks, train_models(blocks))

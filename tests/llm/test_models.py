@@ -90,6 +90,17 @@ def test_language_model_losses_by_hand(spark):
     assert lm_scoring.score_texts(empty, lm_scoring.train_models(empty)).count() == 0
 
 
+def test_rare_ngrams_count_in_a_large_corpus_too(spark):
+    rare = spark.createDataFrame([(-1, "rare pair", True), (-2, "rare pair", True)], "doc_id long, text string, in_target boolean")
+    common = spark.range(24).select(F.col("id").alias("doc_id"), F.expr("repeat('w ', 500000)").alias("text"), F.lit(False).alias("in_target"))
+    docs = rare.union(common)
+    scores = {r.doc_id: r for r in lm_scoring.score_texts(docs, lm_scoring.train_models(docs)).collect()}
+    assert len(scores) == 26 and scores[0].n_words == 500000
+    alone = (2 + 1) / (4 + 4)  # two of the target's four words; "rare", "pair", "w" and the unknown word
+    expected = -(math.log(alone) + math.log(0.6 + 0.4 * alone)) / 2
+    assert abs(scores[-1].target_loss - expected) < 1e-9
+
+
 def test_mixture_meets_its_targets(spark):
     sources = {"a": 40, "b": 7, "c": 1, None: 60}
     rows = [(i * 100 + j, "word " * (j % 50), source) for i, (source, n) in enumerate(sources.items()) for j in range(n)]
