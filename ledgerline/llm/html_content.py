@@ -39,7 +39,7 @@ BLOCKS = frozenset("""address article aside blockquote body button caption cente
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ENDS_PARAGRAPH = BLOCKS - {"button", "td", "th", "tr", "caption"}
 
-# Element names, and words in class, id and role, that mark what surrounds an article.
+# Element names and roles that mark what surrounds an article; in a class or id the same words only hint at it.
 AROUND = frozenset("nav footer aside form button menu dialog".split())
 AROUND_NAMES = frozenset("""ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
     consent contentinfo cookie cookies copyright disclaimer disqus footer gdpr login masthead menu modal nav navbar navigation
@@ -49,7 +49,9 @@ ARTICLE = frozenset(["article", "main"])
 ARTICLE_NAMES = frozenset(["articlebody", "main"])
 
 CERTAIN = 50.0  # cost of calling a block the opposite of what its markup says
-OUTSIDE = 8.0   # the same for text outside the article of a page that marks one
+OUTSIDE = 4.5   # against text outside the article of a page that marks one: only text between two parts of it can win
+NAMED = 5.0     # against text in an element whose whole class or id speaks of surroundings; less if only a part does
+INSIDE = 2.0    # for such text if it stands in an article
 TIE = 1.0       # cost of separating neighbours within one element
 SAMPLE_PAGES = 1000
 
@@ -59,6 +61,7 @@ class Element:
     name: str
     inside: bool = False  # an article
     around: bool = False  # what surrounds one
+    named: float = 0.0    # share of a class or id that speaks of surroundings
     link: bool = False
 
 
@@ -70,6 +73,7 @@ class Block:
     name: str
     inside: bool
     around: bool
+    named: float
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
@@ -91,9 +95,9 @@ def blocks_of(page: str) -> list[Block]:
             if not text.strip():
                 return
             top = next((e for e in reversed(stack) if e.name in BLOCKS), stack[0])
-            current = Block(tuple(path), top.name, stack[-1].inside, stack[-1].around)
+            current = Block(tuple(path), top.name, stack[-1].inside, stack[-1].around, stack[-1].named)
             blocks.append(current)
-        if stack[-1].around and not current.around:
+        if (stack[-1].around and not current.around) or stack[-1].named == 1 > current.named:
             return  # an inline advert or button in a sentence
         current.parts.append(text)
         if stack[-1].link:
@@ -131,18 +135,25 @@ def blocks_of(page: str) -> list[Block]:
 
 
 def _element(name: str, attributes: str, parent: Element) -> Element:
-    named: set[str] = set()
-    hidden = False
+    names: set[str] = set()
+    share, hidden, role = 0.0, False, False
+    heading = parent.inside and name[:1] == "h" and name[1:].isdigit()
     if attributes.strip():
         for key, *values in ATTRIBUTE.findall(attributes):
             value, key = "".join(values), key.lower()
             hidden |= key == "hidden" or (key == "aria-hidden" and value.lower() == "true")
-            named |= {value.lower()} if key == "itemprop" else {part.lower() for part in NAME_PARTS.findall(value)}
-    inside = parent.inside or name in ARTICLE or bool(named & ARTICLE_NAMES)
+            if key == "itemprop":
+                names.add(value.lower())
+            for token in value.split() if key in ("class", "id", "role") else ():
+                parts = [part.lower() for part in NAME_PARTS.findall(token)]
+                names.update(parts)
+                role |= key == "role" and token.lower() in AROUND_NAMES
+                if parts and not (heading and key == "id"):  # a heading's id repeats its words
+                    share = max(share, sum(part in AROUND_NAMES for part in parts) / len(parts))
+    inside = parent.inside or name in ARTICLE or bool(names & ARTICLE_NAMES)
     page_level = name in ("html", "body") or name in ARTICLE  # their names describe the page, not the text
-    around = parent.around or hidden or name in AROUND or (name == "header" and not parent.inside) or (
-        not page_level and bool(named & AROUND_NAMES))
-    return Element(name, inside, around, parent.link or name == "a")
+    around = parent.around or hidden or name in AROUND or (name == "header" and not parent.inside) or (role and not page_level)
+    return Element(name, inside, around, parent.named if page_level else max(parent.named, share), parent.link or name == "a")
 
 
 def block_features(block: Block) -> list[float]:
@@ -159,7 +170,7 @@ UNTRAINED = np.array([-1.0, 3.0, -4.0, 1.0, -1.0, 1.0, 1.0])
 
 def train_blocks(pages: list[str]) -> np.ndarray:
     """Weights of ``block_features``, learned from pages that mark their article and its surroundings."""
-    blocks = [block for page in pages for block in blocks_of(page) if block.inside or block.around]
+    blocks = [block for page in pages for block in blocks_of(page) if block.around or (block.inside and not block.named)]
     content = np.array([float(not block.around) for block in blocks])
     if not 0 < content.sum() < len(content):
         return UNTRAINED
@@ -173,9 +184,10 @@ def leanings(blocks: list[Block], weights: np.ndarray) -> np.ndarray:
     if not blocks:
         return np.empty(0)
     odds = np.clip(np.array([block_features(block) for block in blocks]) @ weights, -4, 4)
-    inside, around = (np.array([getattr(block, name) for block in blocks]) for name in ("inside", "around"))
+    inside, around, named = (np.array([getattr(block, name) for block in blocks]) for name in ("inside", "around", "named"))
     marked = (inside & ~around).any()
-    return np.where(around, -CERTAIN, np.where(inside, CERTAIN, odds - OUTSIDE * marked))
+    doubtful = np.where(inside, np.clip(odds, -1, 1) + INSIDE, odds - OUTSIDE * marked) - NAMED * named
+    return np.where(around, -CERTAIN, np.where(inside & (named == 0), CERTAIN, doubtful))
 
 
 def ties(blocks: list[Block]) -> list[tuple[int, int, float]]:
