@@ -25,6 +25,7 @@ from ledgerline.llm.linear import Sparse, fit_logistic, sigmoid
 
 GOOD, BAD, SILENT = 1, 0, -1
 FEATURES = 1 << 14
+STRETCH = 200  # words; longer stretches of good text repeat more
 SAMPLE_ROWS = 6000  # documents the scorer is trained on; votes and accuracies cover all
 
 _SYMBOLS = string.punctuation.encode()
@@ -47,6 +48,12 @@ class Profile:
     marks: float
 
 
+def least_variety(words: list[bytes]) -> float:
+    """Share of distinct words in the most repetitive stretch of ``STRETCH`` words."""
+    starts = [*range(0, len(words) - STRETCH, STRETCH), max(0, len(words) - STRETCH)]
+    return min(len(set(words[at:at + STRETCH])) for at in starts) / max(1, min(STRETCH, len(words)))
+
+
 def profile(text: str) -> Profile:
     data = text.encode("utf-8", "surrogatepass")
     words = data.split()
@@ -56,7 +63,7 @@ def profile(text: str) -> Profile:
         words=len(words),
         capitals=(len(data) - len(data.translate(None, string.ascii_uppercase.encode()))) / max(1, letters),
         repeats=sum(map(eq, words, words[1:])) / n,
-        variety=len(set(words[:200])) / max(1, min(200, len(words))),
+        variety=least_variety(words),
         letters=letters / size,
         doubled=len(_DOUBLED.findall(data)) / n,
         marks=sum(1 for word in words if not word.strip(_SYMBOLS)) / n)

@@ -33,6 +33,12 @@ def test_quality_agrees_with_labels_it_never_saw(spark, sf001):
     assert quality.score_quality(odd.limit(0), quality.train_quality(odd.limit(0))).count() == 0
 
 
+def test_repetition_late_in_a_text_is_seen():
+    opening = " ".join(f"word{i}" for i in range(300))
+    assert quality.profile(opening).variety == 1
+    assert quality.profile(opening + " one two three four" * 100).variety == 4 / 200
+
+
 def test_expectation_maximisation_finds_the_bad_heuristic():
     rng = np.random.default_rng(4)
     good = rng.random(20000) < 0.8
