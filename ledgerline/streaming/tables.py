@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from pathlib import Path
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +35,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def partitions(spark: SparkSession, table: str, column: str) -> list[str]:
+    """Values of the partition ``column`` whose folders ``table`` has."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(table)
+    if not exists(spark, table):
+        return []
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [unquote(status.getPath().getName()) for status in found]
+    return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
+
+
 def read(spark: SparkSession, table: str) -> DataFrame:
     """All micro-batch folders of ``table``, columns merged across batches."""
     return spark.read.option("mergeSchema", "true").parquet(table)
