@@ -92,6 +92,11 @@ def silver_from_clean(cleaned: DataFrame) -> DataFrame:
     valid = is_valid()
     flagged = flag_late(cleaned, "transaction_timestamp", "landed_at", LATENESS_SECONDS, eligible=valid)
     on_time = flagged.where(valid & ~F.col(LATE_FLAG)).drop(LATE_FLAG)
+    return earliest_delivery(on_time)
+
+
+def earliest_delivery(on_time: DataFrame) -> DataFrame:
+    """One row per id: the earliest delivery."""
     return keep_earliest(on_time, ["transaction_id"], ["landed_at", "file_name"])
 
 
