@@ -107,6 +107,11 @@ TYPED_FEEDS = [TRANSACTIONS, LOGINS, ATM, CUSTOMERS, ACCOUNTS, CARDS, LOANS, KYC
 MASTER_FEEDS = [CUSTOMERS, ACCOUNTS, CARDS, LOANS, KYC, BRANCHES, RATES]
 ALL_FEEDS = [TRANSACTIONS, LOGINS, ATM, CUSTOMERS, ACCOUNTS, CARDS, LOANS, KYC, BRANCHES, RATES]
 
+# Landed table of each feed.
+BRONZE_TABLES = {"bronze_customer": CUSTOMERS, "bronze_account": ACCOUNTS, "bronze_card": CARDS, "bronze_loan": LOANS,
+                 "bronze_kyc": KYC, "bronze_branch": BRANCHES, "bronze_exchange_rate": RATES, "bronze_transaction": TRANSACTIONS,
+                 "bronze_login": LOGINS, "bronze_atm": ATM}
+
 CHANGE_FEED = "change_events"
 
 VALID_OPERATIONS = ["insert", "update", "delete"]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.feeds import ACCOUNTS
@@ -41,13 +41,17 @@ def latest(cleaned: DataFrame) -> DataFrame:
     return keep_latest(cleaned.where(F.col("account_id").isNotNull()), ["account_id"], ["landed_at", "file_name"])
 
 
-def quarantine_from(silver: DataFrame) -> DataFrame:
-    checks = [
+def balance_checks() -> list[tuple[Column, str]]:
+    """What may be wrong with an account, as failure condition and reason."""
+    return [
         (F.col("balance") < 0, "negative balance"),
         (F.col("balance").isNull(), "missing balance"),
         (~F.coalesce(F.col("account_status").isin(ACCOUNT_STATUSES), F.lit(False)), "invalid account_status"),
     ]
-    return (silver.withColumn("quarantine_reason", reasons_all(checks))
+
+
+def quarantine_from(silver: DataFrame) -> DataFrame:
+    return (silver.withColumn("quarantine_reason", reasons_all(balance_checks()))
                   .where(F.col("quarantine_reason") != "")
                   .select("account_id", "balance", "account_status", "file_name", "landed_at", "quarantine_reason"))
 

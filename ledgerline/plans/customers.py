@@ -63,10 +63,10 @@ def age_at(dob: Column, as_of: _dt.date) -> Column:
     return F.floor(F.months_between(F.lit(as_of), dob) / 12).cast("int")
 
 
-def quarantine_from(silver: DataFrame, cleaned: DataFrame, as_of: _dt.date = AS_OF) -> DataFrame:
+def profile_checks(as_of: _dt.date = AS_OF) -> list[tuple[Column, str]]:
+    """What may be wrong with a customer, as failure condition and reason."""
     present = lambda c: F.col(c).isNotNull()
-    rows = silver.unionByName(cleaned.where(F.col("customer_id").isNull()))
-    checks = [
+    return [
         (F.col("customer_id").isNull(), "missing customer_id"),
         (F.col("first_name").isNull(), "missing first_name"),
         (F.col("last_name").isNull(), "missing last_name"),
@@ -80,7 +80,11 @@ def quarantine_from(silver: DataFrame, cleaned: DataFrame, as_of: _dt.date = AS_
         (F.col("annual_income") < 0, "negative annual_income"),
         (~F.coalesce(F.col("customer_status").isin(CUSTOMER_STATUSES), F.lit(False)), "invalid customer_status"),
     ]
-    return (rows.withColumn("quarantine_reason", reasons_all(checks))
+
+
+def quarantine_from(silver: DataFrame, cleaned: DataFrame, as_of: _dt.date = AS_OF) -> DataFrame:
+    rows = silver.unionByName(cleaned.where(F.col("customer_id").isNull()))
+    return (rows.withColumn("quarantine_reason", reasons_all(profile_checks(as_of)))
                 .where(F.col("quarantine_reason") != "")
                 .select("customer_id", "first_name", "last_name", "file_name", "landed_at", "quarantine_reason"))
 

@@ -6,11 +6,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.feeds import (ACCOUNT_CHANGES, CARD_CHANGES, CHANGE_FEED, CUSTOMER_CHANGES, LOAN_CHANGES,
-                              TYPED_FEEDS, ALL_FEEDS)
+from ledgerline.feeds import (ACCOUNT_CHANGES, BRONZE_TABLES, CARD_CHANGES, CHANGE_FEED, CUSTOMER_CHANGES, LOAN_CHANGES,
+                              TYPED_FEEDS)
 from ledgerline.operators.landing import change_landing_rules, feed_landing_rules, land_changes, rescued_counts
 from ledgerline.operators.quality import rule_counts
-from ledgerline.plans import branches, cards, kyc, loans, logins, rates, transactions
+from ledgerline.plans import accounts, branches, cards, customers, kyc, loans, logins, rates, transactions
 from ledgerline.runtime import RunInfo
 from ledgerline.sources.tables import read_table
 
@@ -26,16 +26,16 @@ def rescued_values_report(spark: SparkSession, root: str) -> DataFrame:
 
 def _named(rules: list[tuple[Column, str]]) -> list[tuple[str, Column]]:
     """Turn (failure condition, label) checks into (name, pass condition) rules."""
-    return [(label, ~F.coalesce(cond, F.lit(False))) for cond, label in rules]
+    return [(f"not ({label})", ~F.coalesce(cond, F.lit(False))) for cond, label in rules]
 
 
 def dataset_rules(spark: SparkSession, root: str) -> list[tuple[str, DataFrame, list[tuple[str, Column]]]]:
     """(dataset, rows the rules are evaluated on, rules) for every dataset with named rules."""
     run = RunInfo()
     out = []
-    for feed in ALL_FEEDS:
+    for name, feed in BRONZE_TABLES.items():
         if feed.required:
-            out.append((f"bronze_{feed.table}", read_table(spark, root, feed.table), feed_landing_rules(feed)))
+            out.append((name, read_table(spark, root, feed.table), feed_landing_rules(feed)))
     changes = read_table(spark, root, CHANGE_FEED)
     for cf in (CUSTOMER_CHANGES, ACCOUNT_CHANGES, CARD_CHANGES, LOAN_CHANGES):
         out.append((f"bronze_{cf.entity}_cdc", land_changes(changes, cf, run), change_landing_rules(cf)))
@@ -43,6 +43,8 @@ def dataset_rules(spark: SparkSession, root: str) -> list[tuple[str, DataFrame,
                 transactions.rules()))
     out.append(("silver_login", logins.clean(logins.raw_logins(spark, root)),
                 logins.required_rules() + logins.warning_rules()))
+    out.append(("silver_customer", customers.clean(customers.raw_customers(spark, root)), _named(customers.profile_checks())))
+    out.append(("silver_account", accounts.clean(accounts.raw_accounts(spark, root)), _named(accounts.balance_checks())))
     loan_rows = loans.clean(loans.raw_loans(spark, root))
     out.append(("silver_loan", loan_rows, _named(loans.validation_checks())))
     out.append(("loan_performance", loans.latest_valid(loan_rows), _named(loans.business_checks())))

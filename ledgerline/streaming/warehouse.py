@@ -15,22 +15,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.feeds import (ACCOUNT_CHANGES, ACCOUNTS, ATM, BRANCHES, CARD_CHANGES, CARDS, CHANGE_FEED, CUSTOMER_CHANGES,
-                              CUSTOMERS, KYC, LOAN_CHANGES, LOANS, LOGINS, RATES, TRANSACTIONS, ChangeFeed, Feed)
+from ledgerline.feeds import (ACCOUNT_CHANGES, BRONZE_TABLES, CARD_CHANGES, CHANGE_FEED, CUSTOMER_CHANGES, LOAN_CHANGES, ChangeFeed,
+                              Feed)
 from ledgerline.operators.dedup import keep_latest
 from ledgerline.operators.history import END, current_versions
 from ledgerline.operators.landing import change_landing_rules, feed_landing_rules, land_changes, land_feed, unland
 from ledgerline.operators.lateness import LATE_FLAG, flag_late
 from ledgerline.operators.quality import all_pass, rule_counts
 from ledgerline.plans import (accounts, atm, branches, cards, changes, customers, fraud, history, kyc, loans, logins, marts,
-                              rates, transactions)
+                              rates, relationships, transactions)
 from ledgerline.runtime import RunInfo, checkpoint_root, prepare
 from ledgerline.sources.tables import read_table
 from ledgerline.streaming import tables
 
-BRONZE = {"bronze_customer": CUSTOMERS, "bronze_account": ACCOUNTS, "bronze_card": CARDS, "bronze_loan": LOANS, "bronze_kyc": KYC,
-          "bronze_branch": BRANCHES, "bronze_exchange_rate": RATES, "bronze_transaction": TRANSACTIONS, "bronze_login": LOGINS,
-          "bronze_atm": ATM}
 BRONZE_CHANGES = {"bronze_customer_cdc": CUSTOMER_CHANGES, "bronze_account_cdc": ACCOUNT_CHANGES, "bronze_card_cdc": CARD_CHANGES,
                   "bronze_loan_cdc": LOAN_CHANGES}
 
@@ -57,7 +54,7 @@ class Warehouse:
     def run(self, spark: SparkSession) -> DataFrame:
         """Land new files, rebuild all tables and return the row account of each feed (also kept as ``row_accounts``)."""
         prepare(spark)
-        for name, feed in BRONZE.items():
+        for name, feed in BRONZE_TABLES.items():
             self._land(spark, name, feed)
         for name, feed in BRONZE_CHANGES.items():
             self._land(spark, name, feed)
@@ -86,7 +83,7 @@ class Warehouse:
             tables.write_batch(counts, self.path(f"{name}_expectations"), len(batches))
 
     def _raw(self, spark: SparkSession, name: str) -> DataFrame:
-        return unland(self.table(spark, name), BRONZE[name])
+        return unland(self.table(spark, name), BRONZE_TABLES[name])
 
     def _changes(self, spark: SparkSession, name: str) -> DataFrame:
         return self.table(spark, name).withColumnRenamed("file_modification_time", "landed_at")
@@ -174,6 +171,12 @@ class Warehouse:
         velocity = self._write("alert_transaction_velocity", transactions.velocity(silver["transaction"], with_customer=True))
         self._write("fraud_alerts", fraud.alert_details(large, bursts, velocity, compared))
         self._write("fraud_summary", fraud.summarize(fraud.alert_days(large, bursts, velocity, compared)))
+        self._write("transactions_in_inr", rates.in_rupees(silver["transaction"], silver["exchange_rate"]))
+        self._write("blocked_card_withdrawals", atm.despite_block(atm.withdrawals(self._raw(spark, "bronze_atm")), self.table(spark, "scd2_card")))
+        self._write("customer_risk", relationships.risk(silver["customer"], loans.metrics(loan),
+                                                        fraud.alert_days(large, bursts, velocity, compared), status))
+        self._write("relationship_value", relationships.value(dim_customer, current, current_versions(self.table(spark, "scd2_loan")),
+                                                              silver["transaction"]))
         self._write("executive_summary", marts.overview(profiles, current, performance, silver["transaction"], compliance))
 
     # ---- row accounts --------------------------------------------------------------------------

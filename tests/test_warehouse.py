@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.feeds import ALL_FEEDS, CHANGE_FEED
-from ledgerline.plans import cards, customers, fraud, history, kyc, loans, logins, marts, rates, transactions
-from ledgerline.streaming.warehouse import BRONZE, Warehouse
+from ledgerline.feeds import ALL_FEEDS, BRONZE_TABLES, CHANGE_FEED
+from ledgerline.plans import cards, customers, fraud, history, kyc, loans, logins, marts, rates, relationships, transactions
+from ledgerline.streaming.warehouse import Warehouse
 
 
 def rows_of(df, columns):
@@ -32,7 +32,7 @@ def test_tables_equal_the_datasets_and_rows_add_up(spark, landing):
     accounts = {row.feed: row for row in Warehouse(f"{landing}/all", folder).run(spark).collect()}
     assert len(accounts) == 9
     for feed, row in accounts.items():
-        assert row.landed_rows == spark.read.parquet(f"{landing}/all/{BRONZE[f'bronze_{feed}'].table}.parquet").count()
+        assert row.landed_rows == spark.read.parquet(f"{landing}/all/{BRONZE_TABLES[f'bronze_{feed}'].table}.parquet").count()
         assert min(row[1:]) >= 0 and row.landed_rows == sum(row[2:])
 
     lake = Warehouse(f"{landing}/all", folder)
@@ -40,7 +40,7 @@ def test_tables_equal_the_datasets_and_rows_add_up(spark, landing):
                 kyc.kyc_compliance_summary, rates.exchange_rate_summary, transactions.silver_transaction,
                 transactions.daily_transaction_summary, logins.silver_login, logins.fraud_login_summary, history.scd2_account,
                 history.scd2_card, history.scd2_loan, history.scd2_full_history, marts.customer_360, marts.fact_transaction,
-                fraud.fraud_summary, marts.executive_summary]
+                fraud.fraud_summary, relationships.customer_risk, relationships.relationship_value, marts.executive_summary]
     for dataset in datasets:
         expected = dataset(spark, f"{landing}/all")
         assert rows_of(lake.table(spark, dataset.__name__), expected.columns) == rows_of(expected, expected.columns), dataset.__name__
