@@ -135,6 +135,17 @@ def performance(silver: DataFrame, as_of: _dt.date = AS_OF) -> DataFrame:
     )
 
 
+def by_branch(published: DataFrame) -> DataFrame:
+    """Published loans by branch and type: counts by status, amounts, outstanding share and default rate."""
+    of_status = lambda status: F.count_if(F.col("status") == status)
+    sums = published.groupBy("branch_id", "loan_type").agg(
+        F.count(F.lit(1)).alias("total_loans"), of_status("ACTIVE").alias("active_loans"), of_status("CLOSED").alias("closed_loans"),
+        of_status("DEFAULTED").alias("defaulted_loans"), F.sum("loan_amount").alias("total_loan_amount"),
+        F.sum("outstanding_balance").alias("total_outstanding"), F.avg("interest_rate").alias("average_interest_rate"))
+    share = F.when(F.col("total_loan_amount") == 0, 0.0).otherwise(F.try_divide("total_outstanding", "total_loan_amount") * 100)
+    return sums.withColumn("outstanding_pct", share).withColumn("default_rate", F.col("defaulted_loans") / F.col("total_loans") * 100)
+
+
 def bronze_loan(spark: SparkSession, root: str, run: RunInfo | None = None) -> DataFrame:
     return land_feed(raw_loans(spark, root), LOANS, run or RunInfo())
 
@@ -157,3 +168,7 @@ def loan_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def loan_performance(spark: SparkSession, root: str) -> DataFrame:
     return performance(silver_loan(spark, root).drop("file_name", "landed_at"))
+
+
+def loan_summary(spark: SparkSession, root: str) -> DataFrame:
+    return by_branch(loan_performance(spark, root))

@@ -1,14 +1,16 @@
-"""What the bank knows of each customer across products: risk and value."""
+"""What the bank knows across products: risk and value of each customer, and the business of each branch."""
 
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.text import strip
 from ledgerline.operators.history import current_versions
-from ledgerline.plans import customers, fraud, history, kyc, loans, logins, transactions
+from ledgerline.plans import accounts, branches, customers, fraud, history, kyc, loans, logins, transactions
 from ledgerline.plans.marts import AS_OF
 
 ALERT_DAYS = 30
@@ -58,6 +60,32 @@ def value(current_customers: DataFrame, current_accounts: DataFrame, current_loa
         F.col("volume").cast("decimal(28,2)").alias("transaction_volume_90d"))
 
 
+def scorecard(silver_branches: DataFrame, silver_customers: DataFrame, silver_accounts: DataFrame, silver_loans: DataFrame,
+              silver_transactions: DataFrame) -> DataFrame:
+    """Customers, accounts, deposits, loans and transaction volume of each branch.
+
+    Records of no or an unknown branch share one row without id and name.  The five sources are
+    stacked and summed by branch first; only those few sums are matched with the branches.
+    """
+    branch, one = strip("branch_id").alias("branch"), F.lit(1)
+    parts = [
+        silver_customers.select(branch, one.alias("customer_count")),
+        silver_accounts.select(branch, one.alias("account_count"), F.col("balance").cast("decimal(28,2)").alias("total_deposits")),
+        silver_loans.select(branch, one.alias("loan_count"), (F.col("status") == "DEFAULTED").cast("int").alias("defaulted_loans"),
+                            F.col("outstanding_balance").alias("loans_outstanding")),
+        silver_transactions.where("transaction_status = 'SUCCESS'").select(
+            branch, one.alias("transaction_count"), F.col("amount").cast("decimal(28,2)").alias("transaction_volume"))]
+    kinds = {"customer_count": "bigint", "account_count": "bigint", "total_deposits": "decimal(28,2)", "loan_count": "bigint",
+             "defaulted_loans": "bigint", "loans_outstanding": "double", "transaction_count": "bigint", "transaction_volume": "decimal(28,2)"}
+    sums = [F.sum(c).alias(c) for c in kinds]
+    stacked = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+    names = silver_branches.select("branch_id", "branch_name")
+    known = names.select("branch_id", F.col("branch_id").alias("branch"))
+    totals = stacked.groupBy("branch").agg(*sums).join(known, "branch", "left").groupBy("branch_id").agg(*sums)
+    rows = names.join(totals, "branch_id", "left").unionByName(totals.where("branch_id IS NULL"), allowMissingColumns=True)
+    return rows.select("branch_id", "branch_name", *[F.coalesce(F.col(c), F.lit(0)).cast(kind).alias(c) for c, kind in kinds.items()])
+
+
 # ---- datasets over the landing tables --------------------------------------------------------
 
 def customer_risk(spark: SparkSession, root: str) -> DataFrame:
@@ -71,3 +99,8 @@ def customer_risk(spark: SparkSession, root: str) -> DataFrame:
 def relationship_value(spark: SparkSession, root: str) -> DataFrame:
     return value(current_versions(history.scd2_customer(spark, root)), history.scd2_current(spark, root),
                  current_versions(history.scd2_loan(spark, root)), transactions.silver_transaction(spark, root))
+
+
+def branch_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    return scorecard(branches.silver_branch(spark, root), customers.silver_customer(spark, root), accounts.silver_account(spark, root),
+                     loans.silver_loan(spark, root), transactions.silver_transaction(spark, root))

@@ -136,6 +136,25 @@ def daily_summary(silver: DataFrame) -> DataFrame:
                     F.col("failed_transaction_count").cast("bigint")))
 
 
+def monthly_statements(silver: DataFrame) -> DataFrame:
+    """Per account and month with successful transactions: deposits, payments, and the balance before and after.
+
+    The opening balance is the closing one of the account's previous statement.  Months are summed
+    first, so the ordered window sees one row a month even for a very busy account.
+    """
+    deposit = F.col("transaction_type") == "DEPOSIT"
+    last = F.max(F.struct("transaction_timestamp", "transaction_id", "balance_after_transaction"))
+    months = silver.where(F.col("transaction_status") == "SUCCESS").groupBy(
+        "account_id", F.trunc(F.to_date("transaction_timestamp"), "month").alias("statement_month")).agg(
+        F.count(F.lit(1)).alias("transaction_count"),
+        F.sum(F.when(deposit, F.col("amount")).otherwise(0)).cast("decimal(28,2)").alias("total_deposits"),
+        F.sum(F.when(deposit, F.lit(0)).otherwise(F.col("amount"))).cast("decimal(28,2)").alias("total_payments"),
+        last["balance_after_transaction"].alias("closing_balance"))
+    opening = F.lag("closing_balance").over(Window.partitionBy("account_id").orderBy("statement_month"))
+    return months.select("account_id", "statement_month", "transaction_count", "total_deposits", "total_payments",
+                         opening.alias("opening_balance"), "closing_balance")
+
+
 def large_withdrawals(silver: DataFrame) -> DataFrame:
     return (silver.where((F.col("transaction_type") == "WITHDRAWAL") & (F.col("amount") > LARGE_WITHDRAWAL_LIMIT))
                   .select("transaction_id", "account_id", "customer_id", "transaction_timestamp", "amount",
@@ -200,3 +219,7 @@ def alert_large_withdrawal(spark: SparkSession, root: str) -> DataFrame:
 
 def alert_transaction_velocity(spark: SparkSession, root: str) -> DataFrame:
     return velocity(silver_transaction(spark, root))
+
+
+def account_statement(spark: SparkSession, root: str) -> DataFrame:
+    return monthly_statements(silver_transaction(spark, root))

@@ -154,6 +154,10 @@ class Warehouse:
 
         loan = silver["loan"].drop("file_name", "landed_at")
         performance = self._write("loan_performance", loans.performance(loan))
+        self._write("loan_summary", loans.by_branch(performance))
+        self._write("account_statement", transactions.monthly_statements(silver["transaction"]))
+        self._write("branch_scorecard", relationships.scorecard(*(silver[name] for name in (
+            "branch", "customer", "account", "loan", "transaction"))))
         status = self._write("kyc_customer_status", kyc.customer_status(silver["kyc"]))
         compliance = self._write("kyc_compliance_summary", kyc.compliance_summary(status))
         self._write("branch_performance", branches.performance(silver["branch"]))

@@ -5,7 +5,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from ledgerline.plans import atm, rates, relationships
+from ledgerline.plans import atm, loans, rates, relationships, transactions
+from tests.datasets import dataset
 
 DAY = dt.date(2024, 3, 10)
 
@@ -68,3 +69,31 @@ def test_value_sums_deposits_loans_and_recent_volume(spark):
                                      "customer_id string, transaction_status string, amount decimal(18,2), transaction_timestamp timestamp")
     found = {r.customer_id: tuple(map(float, tuple(r)[1:])) for r in relationships.value(people, accounts, loans, payments).collect()}
     assert found == {"a": (5.5, 100.5, 2.0), "b": (0, 0, 0), "c": (1, 0, 0), "d": (0, 0, 0)}
+
+
+def test_statements_carry_the_balance_over_empty_months(spark):
+    rows = [("t1", "A", "DEPOSIT", "SUCCESS", 5, 105, dt.datetime(2024, 1, 31, 23, tzinfo=dt.timezone.utc)), ("t2", "A", "UPI", "SUCCESS", 2, 103, at(1)),
+            ("t3", "A", "ATM", "SUCCESS", 3, 100, at(1)), ("t4", "A", "UPI", "FAILED", 9, 91, at(2)), ("t5", "B", "UPI", "SUCCESS", 1, None, at(2))]
+    silver = spark.createDataFrame(rows, "transaction_id string, account_id string, transaction_type string, transaction_status string, amount long, "
+                                         "balance_after_transaction long, transaction_timestamp timestamp")
+    found = {(r[0], r[1].month): tuple(r)[2:] for r in transactions.monthly_statements(silver).collect()}
+    assert found == {("A", 1): (1, 5, 0, None, 105), ("A", 3): (2, 0, 5, 105, 100), ("B", 3): (1, 0, 1, None, None)}
+
+
+def test_loans_by_branch(spark):
+    rows = [("B", "Home", "ACTIVE", 100.0, 50.0, 8.0), ("B", "Home", "DEFAULTED", 300.0, 150.0, 10.0), (None, "Home", "UNKNOWN", 0.0, 0.0, 5.0)]
+    found = loans.by_branch(spark.createDataFrame(
+        rows, "branch_id string, loan_type string, status string, loan_amount double, outstanding_balance double, interest_rate double")).collect()
+    assert {tuple(r) for r in found} == {("B", "Home", 2, 1, 0, 1, 400.0, 200.0, 9.0, 50.0, 50.0), (None, "Home", 1, 0, 0, 0, 0.0, 0.0, 5.0, 0.0, 0.0)}
+
+
+def test_scorecard_gathers_unknown_branches(spark, sf001):
+    sources = {"customer_count": "silver_customer", "account_count": "silver_account", "loan_count": "silver_loan"}
+    cards = relationships.branch_scorecard(spark, sf001).collect()
+    for column, name in sources.items():
+        assert sum(card[column] for card in cards) == dataset(name)(spark, sf001).count()
+    few = spark.createDataFrame([("B1", "One"), ("B2", "Two")], "branch_id string, branch_name string")
+    people = spark.createDataFrame([(" B1\t",), ("b1",), (None,)], "branch_id string")
+    none = dataset("silver_account")(spark, sf001).limit(0), dataset("silver_loan")(spark, sf001).limit(0), dataset("silver_transaction")(spark, sf001).limit(0)
+    found = {(r.branch_id, r.branch_name): r.customer_count for r in relationships.scorecard(few, people, *none).collect()}
+    assert found == {("B1", "One"): 1, ("B2", "Two"): 0, (None, None): 2}
