@@ -45,7 +45,11 @@ AROUND_NAMES = frozenset("""ad ads advert adverts advertisement advertising aler
     consent contentinfo cookie cookies copyright disclaimer disqus footer gdpr login masthead menu modal nav navbar navigation
     newsletter notice notification pager pagination popup promo promoted promotion recommended related replies respond search
     share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar topbar widget""".split())
+# A class or id that begins with one of these holds what readers wrote; one with a layout word describes the page.
+COMMENT_NAMES = frozenset("comment comments disqus replies respond".split())
+LAYOUT_NAMES = frozenset("has layout no with without".split())
 ARTICLE = frozenset(["article", "main"])
+ARTICLE_TAG, FORM_TAG = re.compile(r"<(?:article|main)\b", re.I), re.compile(r"</?form\b", re.I)
 ARTICLE_NAMES = frozenset(["articlebody", "main"])
 
 CERTAIN = 50.0  # cost of calling a block the opposite of what its markup says
@@ -124,6 +128,8 @@ def blocks_of(page: str) -> list[Block]:
             current = None
         if name == "br":
             say(" ") if current else None
+        if name == "form" and _holds_page(page, at):
+            name = "div"
         if name not in EMPTY:
             count += 1
             stack.append(_element(name, tag[4], stack[-1]))
@@ -134,9 +140,16 @@ def blocks_of(page: str) -> list[Block]:
     return [block for block in blocks if block.text]
 
 
+def _holds_page(page: str, start: int) -> bool:
+    """Whether a form that opens at ``start`` wraps an article or most of the page, up to the next form tag."""
+    after = FORM_TAG.search(page, start)
+    end = after.start() if after else len(page)
+    return 2 * (end - start) > len(page) or ARTICLE_TAG.search(page, start, end) is not None
+
+
 def _element(name: str, attributes: str, parent: Element) -> Element:
     names: set[str] = set()
-    share, hidden, role = 0.0, False, False
+    share, hidden, role, comments = 0.0, False, False, False
     heading = parent.inside and name[:1] == "h" and name[1:].isdigit()
     if attributes.strip():
         for key, *values in ATTRIBUTE.findall(attributes):
@@ -148,11 +161,13 @@ def _element(name: str, attributes: str, parent: Element) -> Element:
                 parts = [part.lower() for part in NAME_PARTS.findall(token)]
                 names.update(parts)
                 role |= key == "role" and token.lower() in AROUND_NAMES
-                if parts and not (heading and key == "id"):  # a heading's id repeats its words
+                comments |= parts[:1] != [] and parts[0] in COMMENT_NAMES and not LAYOUT_NAMES & set(parts)
+                if parts and not LAYOUT_NAMES & set(parts) and not (heading and key == "id"):  # a heading's id repeats its words
                     share = max(share, sum(part in AROUND_NAMES for part in parts) / len(parts))
     inside = parent.inside or name in ARTICLE or bool(names & ARTICLE_NAMES)
     page_level = name in ("html", "body") or name in ARTICLE  # their names describe the page, not the text
     around = parent.around or hidden or name in AROUND or (name == "header" and not parent.inside) or (role and not page_level)
+    around |= comments and not heading and name not in ("html", "body")
     return Element(name, inside, around, parent.named if page_level else max(parent.named, share), parent.link or name == "a")
 
 
