@@ -131,45 +131,80 @@ class BlockModels:
             return sizes, (sums[offsets[1:]] - sums[offsets[:-1]]) / sizes[:, None]
 
 
-def train_models(docs: DataFrame, text_col: str = "text", target_col: str = "in_target") -> LanguageModels:
-    """Count the n-grams of all ``docs``; rows where ``target_col`` is true also count for the target model."""
-    rows = docs.select(F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),
-                       F.coalesce(F.col(target_col).cast("boolean"), F.lit(False)).alias("target"))
+def buckets_of(rows: DataFrame) -> int:
+    """Bits that number the buckets over which the n-grams of ``rows`` are dealt."""
     size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    bits = min(64 - KEY_BITS, max(0, int(size // BUCKET_BYTES).bit_length()))
+    return min(64 - KEY_BITS, max(0, int(size // BUCKET_BYTES).bit_length()))
 
-    def pack(keys: list[np.ndarray]) -> pa.RecordBatch:
+
+def counted_ngrams(rows: DataFrame, bits: int) -> DataFrame:
+    """How often each n-gram occurs in each ``block`` of ``rows``, packed by bucket; ``target`` marks rows of the target corpus."""
+    def pack(block: int, keys: list[np.ndarray]) -> pa.RecordBatch:
         distinct, counts = np.unique(np.concatenate(keys), return_counts=True)
         parts = by_bucket(distinct)
         return pa.RecordBatch.from_arrays([
-            pa.array([bucket for bucket, _ in parts], pa.int64()),
+            pa.array([bucket for bucket, _ in parts], pa.int64()), pa.array([block] * len(parts), pa.int64()),
             pa.array([pack_keys(distinct[part]) for _, part in parts], pa.binary()),
-            pa.array([to_planes(counts[part]) for _, part in parts], pa.binary())], ["bucket", "keys", "counts"])
+            pa.array([to_planes(counts[part]) for _, part in parts], pa.binary())], ["bucket", "block", "keys", "counts"])
 
     def count(batches: Batches) -> Batches:
-        waiting, size = [], 0
+        waiting, size, last = [], 0, None
         for batch in batches:
-            words, pairs, offsets = ngram_keys(texts_of(batch.column("text")), bits)
-            flags = np.repeat(np.where(batch.column("target").to_numpy(zero_copy_only=False), TARGET, np.uint64(0)), np.diff(offsets))
-            waiting += [words | flags, (pairs | flags)[pairs > 0]]
-            size += 2 * len(words)
-            if size >= FLUSH_NGRAMS:
-                yield pack(waiting)
-                waiting, size = [], 0
+            blocks = batch.column("block").to_numpy()
+            for block in np.unique(blocks).tolist():
+                if size and (block != last or size >= FLUSH_NGRAMS):
+                    yield pack(last, waiting)
+                    waiting, size = [], 0
+                part = batch.filter(pa.array(blocks == block))
+                words, pairs, offsets = ngram_keys(texts_of(part.column("text")), bits)
+                flags = np.repeat(np.where(part.column("target").to_numpy(zero_copy_only=False), TARGET, np.uint64(0)), np.diff(offsets))
+                waiting += [words | flags, (pairs | flags)[pairs > 0]]
+                size, last = size + 2 * len(words), block
         if size:
-            yield pack(waiting)
+            yield pack(last, waiting)
+
+    return map_batches(rows.select("block", "text", "target"), count, "bucket long, block long, keys binary, counts binary")
+
+
+def sum_bucket(table: pa.Table) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """N-grams of a bucket that enter the models, their counts, and the sums over its words that scale the models."""
+    keys, counts = _unpack(table)
+    words, kept = keys & BIGRAM == 0, counts[:, 0] >= LEAST_COUNT
+    return keys[kept], counts[kept], [(words & kept).sum(), *counts[words & ~kept].sum(axis=0), *counts[words].sum(axis=0)]
+
+
+def answers(asked: pa.Table, keys: np.ndarray, counts: np.ndarray) -> list[tuple[int, bytes, bytes]]:
+    """For each block in ``asked``, those of its n-grams that the sorted ``keys`` hold, with their counts."""
+    found = []
+    for block, wanted in zip(asked.column("block").to_pylist(), asked.column("keys").to_pylist()):
+        wanted = np.unique(unpack_keys(wanted) & ~TARGET)
+        if len(keys):
+            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            at = at[keys[at] == wanted]
+            found.append((block, pack_keys(keys[at]), to_planes(counts[at].T.ravel())))
+    return found
+
+
+def scaled(sums: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
+    """Vocabulary, unknown words and all words of the models, from the ``sums`` of their buckets."""
+    known, *others = (x or 0 for x in sums.agg(*(F.sum(F.col("sums")[i]) for i in range(5))).first())
+    return known + 1, np.array(others[:2], dtype=float), np.array(others[2:], dtype=float)
+
+
+def train_models(docs: DataFrame, text_col: str = "text", target_col: str = "in_target") -> LanguageModels:
+    """Count the n-grams of all ``docs``; rows where ``target_col`` is true also count for the target model."""
+    rows = docs.select(F.lit(0).cast("long").alias("block"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),
+                       F.coalesce(F.col(target_col).cast("boolean"), F.lit(False)).alias("target"))
+    bits = buckets_of(rows)
 
-    def sum_bucket(table: pa.Table) -> pa.Table:
-        keys, counts = _unpack(table)
-        words, kept = keys & BIGRAM == 0, counts[:, 0] >= LEAST_COUNT
-        sums = [(words & kept).sum(), *counts[words & ~kept].sum(axis=0), *counts[words].sum(axis=0)]
-        return pa.table({"bucket": table.column("bucket")[:1], "keys": [pack_keys(keys[kept])],
-                         "counts": [to_planes(counts[kept].T.ravel())], "sums": [sums]})
+    def learn(table: pa.Table) -> pa.Table:
+        keys, counts, sums = sum_bucket(table)
+        return pa.table({"bucket": table.column("bucket")[:1], "keys": [pack_keys(keys)],
+                         "counts": [to_planes(counts.T.ravel())], "sums": [sums]})
 
-    packed = map_batches(rows, count, "bucket long, keys binary, counts binary")
-    ngrams = saved(packed.groupBy("bucket").applyInArrow(sum_bucket, "bucket long, keys binary, counts binary, sums array<long>"))
-    known, *others = (x or 0 for x in ngrams.agg(*(F.sum(F.col("sums")[i]) for i in range(5))).first())
-    return LanguageModels(ngrams.drop("sums"), bits, known + 1, np.array(others[:2], dtype=float), np.array(others[2:], dtype=float))
+    ngrams = saved(counted_ngrams(rows, bits).groupBy("bucket").applyInArrow(
+        learn, "bucket long, keys binary, counts binary, sums array<long>"))
+    return LanguageModels(ngrams.drop("sums"), bits, *scaled(ngrams))
 
 
 def _unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -201,49 +236,46 @@ def score_texts(docs: DataFrame, models: LanguageModels, id_col: str = "doc_id",
     The lower the difference, the more a text resembles the target.  Texts
     without words, or NULL, have NULL losses.
     """
-    return score_blocks(in_blocks(docs.select(F.col(id_col), F.col(text_col).cast("string").alias("text"))), models, id_col)
+    blocks = in_blocks(docs.select(F.col(id_col), F.col(text_col).cast("string").alias("text"), F.lit(False).alias("target")))
 
+    def answer(known: pa.Table, asked: pa.Table) -> pa.Table:
+        rows = [] if known.num_rows == 0 else answers(
+            asked, unpack_keys(known.column("keys")[0].as_py()), unpack_counts(known.column("counts")[0].as_py()))
+        return _answer_table(rows)
 
-def score_blocks(blocks: DataFrame, models: LanguageModels, id_col: str = "doc_id") -> DataFrame:
-    """``score_texts`` for rows from ``in_blocks``."""
-    kind = blocks.schema[id_col].dataType.simpleString()
-    bits, scale = models.bits, (models.bits, models.vocabulary, models.unknown, models.total)
+    found = models.ngrams.groupBy("bucket").cogroup(counted_ngrams(blocks, models.bits).groupBy("bucket")).applyInArrow(
+        answer, "block long, keys binary, counts binary")
+    return score_blocks(blocks, found, (models.bits, models.vocabulary, models.unknown, models.total), id_col)
 
-    def request(block: int, keys: list[np.ndarray]) -> pa.RecordBatch:
-        distinct = np.unique(np.concatenate(keys))
-        parts = by_bucket(distinct)
-        return pa.RecordBatch.from_arrays([
-            pa.array([bucket for bucket, _ in parts], pa.int64()), pa.array([block] * len(parts), pa.int64()),
-            pa.array([pack_keys(distinct[part]) for _, part in parts], pa.binary())], ["bucket", "block", "keys"])
 
-    def ask(batches: Batches) -> Batches:
-        waiting, last = [], None
-        for batch in batches:
-            blocks = batch.column("block").to_numpy()
-            for block in np.unique(blocks).tolist():
-                if waiting and block != last:
-                    yield request(last, waiting)
-                    waiting = []
-                words, pairs, _ = ngram_keys(texts_of(batch.column("text").filter(pa.array(blocks == block))), bits)
-                waiting.append(np.unique(np.concatenate([words, pairs[pairs > 0]])))
-                last = block
-        if waiting:
-            yield request(last, waiting)
-
-    def answer(batches: Batches) -> Batches:
-        here = keys = counts = None
-        for batch in batches:
-            found = []
-            for bucket, block, wanted, known in zip(*(column.to_pylist() for column in batch.columns)):
-                wanted = unpack_keys(wanted)
-                if block is None:  # the models' own row comes first
-                    here, keys, counts = bucket, wanted, unpack_counts(known)
-                elif bucket == here and len(keys):
-                    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-                    at = at[keys[at] == wanted]
-                    found.append((block, pack_keys(keys[at]), to_planes(counts[at].T.ravel())))
-            yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in found], form) for i, form in enumerate(
-                (pa.int64(), pa.binary(), pa.binary()))], ["block", "keys", "counts"])
+def score_by_target(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", target_col: str = "in_target") -> DataFrame:
+    """``score_texts`` for the very ``docs`` that train the models.
+
+    The n-grams of each block are counted once: the task that sums a bucket for
+    the models also answers every block that has n-grams in it.
+    """
+    blocks = in_blocks(docs.select(F.col(id_col), F.col(text_col).cast("string").alias("text"),
+                                   F.coalesce(F.col(target_col).cast("boolean"), F.lit(False)).alias("target")))
+    bits = buckets_of(blocks)
+
+    def learn_and_answer(table: pa.Table) -> pa.Table:
+        keys, counts, sums = sum_bucket(table)
+        rows = answers(table, keys, counts)
+        return _answer_table([(None, None, None), *rows]).append_column("sums", pa.array([sums] + [None] * len(rows), pa.list_(pa.int64())))
+
+    found = saved(counted_ngrams(blocks, bits).groupBy("bucket").applyInArrow(
+        learn_and_answer, "block long, keys binary, counts binary, sums array<long>"))
+    return score_blocks(blocks, found.filter("block IS NOT NULL").drop("sums"), (bits, *scaled(found)), id_col)
+
+
+def _answer_table(rows: list[tuple]) -> pa.Table:
+    kinds = {"block": pa.int64(), "keys": pa.binary(), "counts": pa.binary()}
+    return pa.table({name: pa.array([row[i] for row in rows], kind) for i, (name, kind) in enumerate(kinds.items())})
+
+
+def score_blocks(blocks: DataFrame, found: DataFrame, scale: tuple, id_col: str) -> DataFrame:
+    """Score the rows of each block with the n-grams ``found`` for it; ``scale`` holds the other fields of ``BlockModels``."""
+    kind = blocks.schema[id_col].dataType.simpleString()
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         keys = np.concatenate([np.empty(0, np.uint64), *map(unpack_keys, answers.column("keys").to_pylist())])
@@ -256,13 +288,7 @@ def score_blocks(blocks: DataFrame, models: LanguageModels, id_col: str = "doc_i
             losses[:, 1], losses[:, 0], losses[:, 1] - losses[:, 0]))],
             names=[id_col, "n_words", "target_loss", "background_loss", "difference"])
 
-    blocks = blocks.select("block", F.col(id_col).alias("id"), "text")
-    asked = map_batches(blocks.select("block", "text"), ask, "bucket long, block long, keys binary")
-    both = models.ngrams.select("bucket", F.lit(None).cast("long").alias("block"), "keys", "counts").unionByName(
-        asked.withColumn("counts", F.lit(None).cast("binary")))
-    answers = map_batches(both.repartition("bucket").sortWithinPartitions("bucket", F.col("block").asc_nulls_first()), answer,
-                          "block long, keys binary, counts binary")
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+    return blocks.select("block", F.col(id_col).alias("id"), "text").groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
         score, f"{id_col} {kind}, n_words long, target_loss double, background_loss double, difference double")
 
 
@@ -271,5 +297,4 @@ def document_lm_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = corpus(spark, folder, "documents"), corpus(spark, folder, "labels")
     wanted = labels.filter("quality = 1 AND toxic = 0").select(F.col("doc_id").alias("labelled"), F.lit(True).alias("in_target")).distinct()
     flagged = docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("labelled"), "left")
-    blocks = in_blocks(flagged.select("doc_id", "text", "in_target"))
-    return score_blocks(blocks, train_models(blocks))
+    return score_by_target(flagged)

@@ -96,6 +96,20 @@ def test_language_model_losses_by_hand(spark):
     assert lm_scoring.score_texts(empty, lm_scoring.train_models(empty)).count() == 0
 
 
+def test_corpus_scores_itself_as_its_models_do(spark, sf001):
+    docs = corpus(spark, sf001, "documents").withColumn("in_target", F.pmod("doc_id", F.lit(3)) == 0)
+    odd = spark.createDataFrame([(-1, None, True), (-2, "", False), (-3, "one", None)], "doc_id long, text string, in_target boolean")
+    docs = docs.select("doc_id", "text", "in_target").union(odd)
+    expected = {r.doc_id: r for r in lm_scoring.score_texts(docs, lm_scoring.train_models(docs)).collect()}
+    found = {r.doc_id: r for r in lm_scoring.score_by_target(docs).collect()}
+    assert found.keys() == expected.keys() and len(found) == docs.count()
+    for doc_id, row in found.items():
+        assert row.n_words == expected[doc_id].n_words
+        assert (row.difference is None) == (expected[doc_id].difference is None)
+        assert row.difference is None or abs(row.difference - expected[doc_id].difference) < 1e-9
+    assert lm_scoring.score_by_target(docs.limit(0)).count() == 0
+
+
 def test_rare_ngrams_count_in_a_large_corpus_too(spark):
     rare = spark.createDataFrame([(-1, "rare pair", True), (-2, "rare pair", True)], "doc_id long, text string, in_target boolean")
     common = spark.range(24).select(F.col("id").alias("doc_id"), F.expr("repeat('w ', 500000)").alias("text"), F.lit(False).alias("in_target"))
