@@ -34,6 +34,10 @@ ROWS_AT_ONCE = 250
 KEY_BITS = 40
 FLUSH_NGRAMS = 4_000_000
 
+# Packed rows hold a megabyte or more.  Spark reads thousands of rows of a row group at once, so row groups must be small.
+PACKED = {"parquet.block.size": str(16 << 20), "parquet.block.size.row.check.min": "1",
+          "parquet.block.size.row.check.max": "4", "compression": "zstd"}
+
 # The two lowest bits of an n-gram's key tell whether it is a bigram and whether it was seen in the target.
 BIGRAM, TARGET = np.uint64(1), np.uint64(2)
 
@@ -203,7 +207,7 @@ def train_models(docs: DataFrame, text_col: str = "text", target_col: str = "in_
                          "counts": [to_planes(counts.T.ravel())], "sums": [sums]})
 
     ngrams = saved(counted_ngrams(rows, bits).groupBy("bucket").applyInArrow(
-        learn, "bucket long, keys binary, counts binary, sums array<long>"))
+        learn, "bucket long, keys binary, counts binary, sums array<long>"), **PACKED)
     return LanguageModels(ngrams.drop("sums"), bits, *scaled(ngrams))
 
 
@@ -264,7 +268,7 @@ def score_by_target(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return _answer_table([(None, None, None), *rows]).append_column("sums", pa.array([sums] + [None] * len(rows), pa.list_(pa.int64())))
 
     found = saved(counted_ngrams(blocks, bits).groupBy("bucket").applyInArrow(
-        learn_and_answer, "block long, keys binary, counts binary, sums array<long>"))
+        learn_and_answer, "block long, keys binary, counts binary, sums array<long>"), **PACKED)
     return score_blocks(blocks, found.filter("block IS NOT NULL").drop("sums"), (bits, *scaled(found)), id_col)
 
 
