@@ -146,6 +146,40 @@ def by_branch(published: DataFrame) -> DataFrame:
     return sums.withColumn("outstanding_pct", share).withColumn("default_rate", F.col("defaulted_loans") / F.col("total_loans") * 100)
 
 
+def migration(versions: DataFrame, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Per month, how many loans and how much balance moved from one status to another.
+
+    Each version of a loan stands at the month starts it spans; what stands at a month start
+    ends the month before and begins the next.  Loans without a version there have status NONE.
+    """
+    def month_of(moment):
+        return F.trunc(F.to_date(moment), "month")
+
+    def at_start(moment):
+        return moment == month_of(moment).cast("timestamp")
+
+    start, end = F.col("__START_AT"), F.col("__END_AT")
+    close = F.trunc(F.lit(as_of), "month")
+    first = F.when(at_start(start), month_of(start)).otherwise(F.add_months(month_of(start), 1))
+    last = F.least(close, F.when(at_start(end), F.add_months(month_of(end), -1)).otherwise(month_of(end)))
+    starts = F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
+    status = F.when(F.col("status") == "DEFAULT", "DEFAULTED").when(
+        F.col("status").isin("ACTIVE", "CLOSED", "DEFAULTED"), F.col("status")).otherwise("UNKNOWN")
+    standing = versions.select("loan_id", F.struct(status.alias("status"), F.col("outstanding_balance").alias("balance")).alias("state"),
+                               F.explode(starts).alias("start"))
+    sides = standing.select("loan_id", F.explode(F.array(
+        F.struct(F.col("start").alias("month"), F.col("state").alias("before"), F.lit(None).cast(standing.schema["state"].dataType).alias("after")),
+        F.struct(F.add_months("start", -1).alias("month"), F.lit(None).cast(standing.schema["state"].dataType).alias("before"),
+                 F.col("state").alias("after")))).alias("side")).select("loan_id", "side.*")
+    earliest = versions.agg(month_of(F.min("__START_AT"))).scalar()
+    moves = sides.groupBy("loan_id", "month").agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    return (moves.where((F.col("month") < close) & (F.col("month") >= earliest))
+                 .groupBy("month", F.coalesce("before.status", F.lit("NONE")).alias("from_status"),
+                          F.coalesce("after.status", F.lit("NONE")).alias("to_status"))
+                 .agg(F.count(F.lit(1)).alias("loan_count"), F.coalesce(F.sum("before.balance"), F.lit(0.0)).alias("balance_from"),
+                      F.coalesce(F.sum("after.balance"), F.lit(0.0)).alias("balance_to")))
+
+
 def bronze_loan(spark: SparkSession, root: str, run: RunInfo | None = None) -> DataFrame:
     return land_feed(raw_loans(spark, root), LOANS, run or RunInfo())
 

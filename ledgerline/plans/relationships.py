@@ -86,6 +86,18 @@ def scorecard(silver_branches: DataFrame, silver_customers: DataFrame, silver_ac
     return rows.select("branch_id", "branch_name", *[F.coalesce(F.col(c), F.lit(0)).cast(kind).alias(c) for c, kind in kinds.items()])
 
 
+def blocks(silver_logins: DataFrame, silver_accounts: DataFrame, silver_transactions: DataFrame) -> DataFrame:
+    """Accounts to block after too many failed logins in a day, with the payments that left them afterwards."""
+    due = silver_accounts.select("account_id", "customer_id").join(logins.block_times(silver_logins), "customer_id")
+    payments = silver_transactions.where("transaction_status = 'SUCCESS' AND transaction_type <> 'DEPOSIT'").select(
+        "account_id", "transaction_timestamp", "amount")
+    after = (payments.join(due.select("account_id", "blocked_at"), "account_id").where("transaction_timestamp > blocked_at")
+                     .groupBy("account_id").agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("paid")))
+    return due.join(after, "account_id", "left").select(
+        "account_id", "customer_id", "blocked_at", F.coalesce("payments", F.lit(0)).cast("bigint").alias("payments_after"),
+        F.coalesce("paid", F.lit(0)).cast("decimal(28,2)").alias("amount_after"))
+
+
 # ---- datasets over the landing tables --------------------------------------------------------
 
 def customer_risk(spark: SparkSession, root: str) -> DataFrame:
@@ -104,3 +116,11 @@ def relationship_value(spark: SparkSession, root: str) -> DataFrame:
 def branch_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return scorecard(branches.silver_branch(spark, root), customers.silver_customer(spark, root), accounts.silver_account(spark, root),
                      loans.silver_loan(spark, root), transactions.silver_transaction(spark, root))
+
+
+def account_blocks(spark: SparkSession, root: str) -> DataFrame:
+    return blocks(logins.silver_login(spark, root), accounts.silver_account(spark, root), transactions.silver_transaction(spark, root))
+
+
+def loan_migration(spark: SparkSession, root: str) -> DataFrame:
+    return loans.migration(history.scd2_loan(spark, root))

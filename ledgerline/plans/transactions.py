@@ -11,8 +11,9 @@ from ledgerline.functions.money import mean_half_up
 from ledgerline.functions.parse import parse_boolean, parse_decimal, parse_timestamp
 from ledgerline.functions.text import strip
 from ledgerline.operators.dedup import keep_earliest, keep_earliest_nonnull_keys
+from ledgerline.operators.joins import join_checked
 from ledgerline.operators.landing import land_feed
-from ledgerline.operators.lateness import LATE_FLAG, flag_late
+from ledgerline.operators.lateness import LATE_FLAG, flag_late, landing_watermarks
 from ledgerline.operators.quality import all_pass, passes, reasons_all, rule_counts
 from ledgerline.runtime import RunInfo
 from ledgerline.sources.tables import read_table
@@ -107,6 +108,21 @@ def late_rows_from_clean(cleaned: DataFrame) -> DataFrame:
     return flagged.where(F.col(LATE_FLAG)).drop(LATE_FLAG)
 
 
+def only_late(cleaned: DataFrame) -> DataFrame:
+    """Valid transactions of which every delivery came too late for the trusted table, with how late the first one was.
+
+    On-time rows sort before late ones, so one aggregation tells whether an id
+    has an on-time row and else finds its earliest delivery.
+    """
+    valid = cleaned.where(is_valid())
+    newest = landing_watermarks(valid, "transaction_timestamp", "landed_at", 0)
+    joined, _ = join_checked(valid, newest, ["landed_at"], "left")
+    behind = F.unix_seconds("_watermark") - F.unix_seconds("transaction_timestamp")
+    rows = joined.select(*cleaned.columns, behind.alias("seconds_late"),
+                         F.coalesce(behind >= LATENESS_SECONDS, F.lit(False)).alias(LATE_FLAG))
+    return keep_earliest(rows, ["transaction_id"], [LATE_FLAG, "landed_at", "file_name"]).where(LATE_FLAG).drop(LATE_FLAG)
+
+
 def quarantine_from_clean(cleaned: DataFrame) -> DataFrame:
     """Every row failing a rule, with all reasons; the exact complement of valid rows."""
     checks = [(~passes(rule), reason) for (_, rule), reason in zip(rules(), REASONS)]
@@ -223,3 +239,7 @@ def alert_transaction_velocity(spark: SparkSession, root: str) -> DataFrame:
 
 def account_statement(spark: SparkSession, root: str) -> DataFrame:
     return monthly_statements(silver_transaction(spark, root))
+
+
+def late_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return only_late(clean(raw_transactions(spark, root)))

@@ -124,6 +124,7 @@ class Warehouse:
             self._write(f"quarantine_{name}", plan.quarantine_from_clean(cleaned))
             flagged = self._write(f"dated_{name}", flag_late(cleaned.where(valid), time, "landed_at", plan.LATENESS_SECONDS))
             silver[name] = self._write(f"silver_{name}", plan.earliest_delivery(flagged.where(~F.col(LATE_FLAG)).drop(LATE_FLAG)))
+        self._write("late_transactions", transactions.only_late(transactions.clean(self._raw(spark, "bronze_transaction"))))
         return silver
 
     # ---- histories and published tables --------------------------------------------------------
@@ -158,6 +159,8 @@ class Warehouse:
         self._write("account_statement", transactions.monthly_statements(silver["transaction"]))
         self._write("branch_scorecard", relationships.scorecard(*(silver[name] for name in (
             "branch", "customer", "account", "loan", "transaction"))))
+        self._write("account_blocks", relationships.blocks(silver["login"], silver["account"], silver["transaction"]))
+        self._write("loan_migration", loans.migration(self.table(spark, "scd2_loan")))
         status = self._write("kyc_customer_status", kyc.customer_status(silver["kyc"]))
         compliance = self._write("kyc_compliance_summary", kyc.compliance_summary(status))
         self._write("branch_performance", branches.performance(silver["branch"]))

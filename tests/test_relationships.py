@@ -97,3 +97,43 @@ def test_scorecard_gathers_unknown_branches(spark, sf001):
     none = dataset("silver_account")(spark, sf001).limit(0), dataset("silver_loan")(spark, sf001).limit(0), dataset("silver_transaction")(spark, sf001).limit(0)
     found = {(r.branch_id, r.branch_name): r.customer_count for r in relationships.scorecard(few, people, *none).collect()}
     assert found == {("B1", "One"): 1, ("B2", "Two"): 0, (None, None): 2}
+
+
+def test_accounts_are_blocked_from_the_sixth_failed_login(spark):
+    failed = [("A", at(3, hour), "FAILED") for hour in (1, 2, 3, 4, 4, 6, 7)] + [("A", at(9, hour), "FAILED") for hour in range(8)]
+    others = [("A", at(3, 5), "SUCCESS"), *(("B", at(3, hour), "FAILED") for hour in range(5)), ("B", at(4, 0), "FAILED")]
+    logins = spark.createDataFrame(failed + others, "customer_id string, login_timestamp timestamp, login_status string")
+    accounts = spark.createDataFrame([("a1", "A"), ("a2", "A"), ("b1", "B"), ("x", None)], "account_id string, customer_id string")
+    paid = [("a1", at(3, 6), "UPI", "SUCCESS", "1"), ("a1", at(3, 7), "UPI", "SUCCESS", "10"), ("a1", at(20), "ATM", "SUCCESS", "0.5"),
+            ("a1", at(21), "DEPOSIT", "SUCCESS", "99"), ("a1", at(21), "UPI", "FAILED", "99"), ("b1", at(21), "UPI", "SUCCESS", "99")]
+    silver = spark.createDataFrame(paid, "account_id string, transaction_timestamp timestamp, transaction_type string, "
+                                         "transaction_status string, amount string").withColumn("amount", F.col("amount").cast("decimal(18,2)"))
+    rows = relationships.blocks(logins, accounts, silver).withColumn("blocked_at", F.col("blocked_at") == F.lit(at(3, 6))).collect()
+    assert sorted(tuple(row) for row in rows) == [("a1", "A", True, 2, Decimal("10.50")), ("a2", "A", True, 0, Decimal("0.00"))]
+
+
+def test_loans_move_between_the_month_starts(spark):
+    def on(month, day=1):
+        return dt.datetime(2024, month, day, tzinfo=dt.timezone.utc)
+
+    versions = [("L1", "ACTIVE", 100.0, on(1, 10), on(2, 5)), ("L1", "DEFAULT", 90.0, on(2, 5), None), ("L2", "odd", None, on(2), on(3)),
+                ("L3", "ACTIVE", 5.0, on(1, 3), on(1, 9)), ("L4", "CLOSED", 7.0, on(4), None), ("L5", "ACTIVE", 1.0, on(5), None)]
+    rows = spark.createDataFrame(versions, "loan_id string, status string, outstanding_balance double, __START_AT timestamp, __END_AT timestamp")
+    found = {(r.month.month, r.from_status, r.to_status): (r.loan_count, r.balance_from, r.balance_to) for r in loans.migration(rows).collect()}
+    assert found == {
+        (1, "NONE", "ACTIVE"): (1, 0.0, 100.0), (1, "NONE", "UNKNOWN"): (1, 0.0, 0.0), (2, "ACTIVE", "DEFAULTED"): (1, 100.0, 90.0),
+        (2, "UNKNOWN", "NONE"): (1, 0.0, 0.0), (3, "DEFAULTED", "DEFAULTED"): (1, 90.0, 90.0), (3, "NONE", "CLOSED"): (1, 0.0, 7.0)}
+    starting = loans.migration(rows.where("loan_id = 'L2'")).collect()
+    assert [(r.month.month, r.from_status, r.to_status) for r in starting] == [(2, "UNKNOWN", "NONE")]
+
+
+def test_late_and_trusted_transactions_make_up_all_valid_ones(spark, data_dir):
+    for folder in ("sf0.001", "odd"):
+        root = f"{data_dir}/{folder}"
+        late = transactions.late_transactions(spark, root)
+        cleaned = transactions.clean(transactions.raw_transactions(spark, root))
+        valid = cleaned.where(transactions.is_valid()).select("transaction_id").distinct()
+        trusted = transactions.silver_transaction(spark, root).select("transaction_id")
+        ids = late.select("transaction_id").union(trusted)
+        assert ids.count() == valid.count() == ids.distinct().count()
+        assert late.where("seconds_late < 600").isEmpty()

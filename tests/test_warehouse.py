@@ -40,7 +40,8 @@ def test_tables_equal_the_datasets_and_rows_add_up(spark, landing):
                 kyc.kyc_compliance_summary, rates.exchange_rate_summary, transactions.silver_transaction,
                 transactions.daily_transaction_summary, logins.silver_login, logins.fraud_login_summary, history.scd2_account,
                 history.scd2_card, history.scd2_loan, history.scd2_full_history, marts.customer_360, marts.fact_transaction,
-                fraud.fraud_summary, relationships.customer_risk, relationships.relationship_value, marts.executive_summary]
+                fraud.fraud_summary, relationships.customer_risk, relationships.relationship_value, relationships.account_blocks,
+                relationships.loan_migration, transactions.late_transactions, marts.executive_summary]
     for dataset in datasets:
         expected = dataset(spark, f"{landing}/all")
         assert rows_of(lake.table(spark, dataset.__name__), expected.columns) == rows_of(expected, expected.columns), dataset.__name__
