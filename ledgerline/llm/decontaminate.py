@@ -12,6 +12,7 @@ Items are taken in blocks of bounded size; each block is searched for in all doc
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -23,7 +24,12 @@ from pyspark.sql import functions as F
 from ledgerline.llm.common import Batches, corpus, map_batches, texts_of
 
 # Letters and digits of any language; punctuation, case and spacing do not tell texts apart.
-TOKEN = re.compile(r"[^\W_]+")
+# Scripts that set no spaces between words (Thai to Khmer, Chinese and Japanese) are taken letter by letter.
+UNSPACED = "\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\U00020000-\U0003FFFF"
+TOKEN = re.compile(f"[{UNSPACED}]|[^\\W_{UNSPACED}]+")
+
+# Arrow types of the item ids that are not passed as text.
+ID_KINDS = {"tinyint": pa.int8(), "smallint": pa.int16(), "int": pa.int32(), "bigint": pa.int64(), "string": pa.string()}
 
 BLOCK_CHARS = 8_000_000
 
@@ -32,12 +38,15 @@ BLOCK_CHARS = 8_000_000
 class Tolerance:
     """``edits`` is the share of an item's words that may be inserted, removed or replaced.
 
-    Items with fewer than ``min_words`` words are too short to identify a leak and are not searched for.
+    Items with fewer than ``min_words`` words must occur unchanged.
     """
 
     edits: float = 0.15
     min_words: int = 8
 
+    def budget(self, words: int) -> int:
+        return int(self.edits * words) if words >= self.min_words else 0
+
 
 def word_text(text: str) -> str:
     """Lower-cased words between single spaces, with a space at both ends."""
@@ -80,9 +89,9 @@ def matcher(items: list[tuple[object, str]], tolerance: Tolerance) -> Callable[[
     known = []
     for item_id, text in items:
         words = word_text(text).split()
-        if len(words) < tolerance.min_words:
+        if not words:
             continue
-        budget = int(tolerance.edits * len(words))
+        budget = tolerance.budget(len(words))
         for start, part in pieces(words, budget):
             places[f" {' '.join(part)} "].append((len(known), start))
         known.append((item_id, words, budget))
@@ -95,11 +104,11 @@ def matcher(items: list[tuple[object, str]], tolerance: Tolerance) -> Callable[[
 
     def search(text: str) -> list[tuple[object, int]]:
         body = word_text(text)
-        hits = defaultdict(set)
-        seen, at = 0, 0
+        hits, spaces = defaultdict(set), None
         for end, (length, found) in automaton.iter(body):
-            begin = end - length + 1
-            at, seen = at + body.count(" ", seen, begin) if begin >= seen else body.count(" ", 0, begin), begin
+            if spaces is None:
+                spaces = [match.start() for match in re.finditer(" ", body)]
+            at = bisect_left(spaces, end - length + 1)  # number of the word where the piece begins
             for item, start in found:
                 hits[item].add(at - start)
         if not hits:
@@ -138,6 +147,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tol
     """
     kinds = docs.schema[id_col].dataType.simpleString(), benchmark.schema[item_id_col].dataType
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    id_kind = ID_KINDS.get(kinds[1].simpleString())
     parts = []
     for block in item_blocks(benchmark, item_id_col, item_text_col):
         items = [tuple(row) for row in block.collect()]
@@ -148,10 +158,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tol
                 found = [(row, *leak) for row, text in enumerate(texts_of(batch.column("text"))) for leak in search(text)]
                 row, item, distance = zip(*found) if found else ((), (), ())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(pa.array(row, pa.int64())), pa.array(item, pa.int64() if integral else None),
+                    [batch.column("id").take(pa.array(row, pa.int64())), pa.array(item, id_kind),
                      pa.array(distance, pa.int64())], [id_col, "item_id", "distance"])
 
-        integral = kinds[1].simpleString() == "bigint"
         parts.append(map_batches(rows, run, f"{id_col} {kinds[0]}, item_id {kinds[1].simpleString()}, distance long"))
     out = parts[0]
     for part in parts[1:]:
@@ -160,15 +169,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tol
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), text_col: str = "text",
-               item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents that hold a test item; rows are filtered in place, all columns unchanged."""
+               item_id_col: str = "item_id", item_text_col: str = "text", telling_words: int = 4) -> DataFrame:
+    """``docs`` without the documents that hold a test item; rows are filtered in place, all columns unchanged.
+
+    An item of fewer than ``telling_words`` words ("yes", "in 1969") also stands in clean documents.
+    It drops only documents that consist of it.
+    """
     for block in item_blocks(benchmark, item_id_col, item_text_col):
         items = [tuple(row) for row in block.collect()]
+        brief = {text for _, item in items if 0 < len((text := word_text(item)).split()) < telling_words}
+        items = [(item_id, item) for item_id, item in items if word_text(item) not in brief]
 
-        def run(batches: Batches, items=items) -> Batches:
+        def run(batches: Batches, items=items, brief=brief) -> Batches:
             search = matcher(items, tolerance)
             for batch in batches:
-                clean = [not search(text) for text in texts_of(batch.column(text_col))]
+                clean = [not search(text) and not (brief and word_text(text) in brief) for text in texts_of(batch.column(text_col))]
                 yield batch.filter(pa.array(clean, pa.bool_()))
 
         docs = map_batches(docs, run, docs.schema)
