@@ -5,8 +5,10 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from ledgerline.runtime import prepare
+from ledgerline.sources import csv_landing
 from ledgerline.sources.csv_landing import read_files
 from ledgerline.streaming import tables
+from ledgerline.streaming.landing import LandingJob
 
 
 def test_many_files_are_looked_up_in_few_tasks(spark, tmp_path):
@@ -33,3 +35,32 @@ def test_partitions_get_few_files_from_many_tasks(spark, tmp_path):
     for table in ("batches", "days"):
         assert len(list(Path(tmp_path, table).rglob("*.parquet"))) <= 10
         assert tables.read(spark, f"{tmp_path}/{table}").select("id").distinct().count() == 3000
+
+
+def test_many_landed_files_become_few_table_files(spark, tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    for i in range(300):
+        (folder / f"{i}.csv").write_text(f"id,amount\n{i},5\n")
+    job = LandingJob(None, str(folder), f"{tmp_path}/table", f"{tmp_path}/checkpoint")
+    assert job.run(spark) == 1
+    assert len(list(Path(tmp_path, "table").rglob("*.parquet"))) <= 4
+    assert job.table(spark).select("id").distinct().count() == 300
+
+
+def test_small_and_large_files_are_read_alike(spark, tmp_path, monkeypatch):
+    # texts made up for the test: quotes, blank lines, other header orders, lines that do not match their header
+    texts = ['id,name\n1,"a,b"\n\n2,"say ""hi"""\n', "name,id\r\n x ,3\r\ny\r\n", 'ID, Name\n4,"open\n5,6,7\n', "id,name\n"]
+    paths = []
+    for i, text in enumerate(texts):
+        path = tmp_path / f"{i}.csv"
+        path.write_bytes(text.encode())
+        paths.append(str(path))
+
+    def rows():
+        read = read_files(spark, paths, ["id", "name"], bad_records=True).checkpoint()
+        return sorted(map(str, read.select("id", "name", "file_name", "landed_at", "_corrupt_record").collect()))
+
+    small = rows()
+    monkeypatch.setattr(csv_landing, "WHOLE_FILE_BYTES", 0)
+    assert len(small) == 6 and small == rows()
