@@ -48,6 +48,21 @@ def test_many_landed_files_become_few_table_files(spark, tmp_path):
     assert job.table(spark).select("id").distinct().count() == 300
 
 
+def test_files_are_split_into_lines_once(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,amount\n1,5\n")
+    plan = read_files(spark, [str(tmp_path / "a.csv")])._jdf.queryExecution().executedPlan().toString()
+    # each scan also shows the filters it was offered, cut short
+    assert sum(line.count("split(") for line in plan.splitlines() if "FileScan" not in line) <= plan.count("FileScan")
+
+
+def test_header_is_the_first_line_that_is_not_blank(spark, tmp_path):
+    # texts made up for the test: blank lines first, and a header that comes back as a row
+    (tmp_path / "a.csv").write_bytes(b"\r\n \t\n id,name\nid,name\n1,id\n\n")
+    (tmp_path / "b.csv").write_bytes(b"\n \n")
+    rows = read_files(spark, [str(tmp_path / "a.csv"), str(tmp_path / "b.csv")]).select("id", "name").collect()
+    assert sorted(map(tuple, rows)) == [("1", "id"), ("id", "name")]
+
+
 def test_small_and_large_files_are_read_alike(spark, tmp_path, monkeypatch):
     # texts made up for the test: quotes, blank lines, other header orders, lines that do not match their header
     texts = ['id,name\n1,"a,b"\n\n2,"say ""hi"""\n', "name,id\r\n x ,3\r\ny\r\n", 'ID, Name\n4,"open\n5,6,7\n', "id,name\n"]
