@@ -4,10 +4,12 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from ledgerline.feeds import LOGINS
 from ledgerline.runtime import prepare
 from ledgerline.sources import csv_landing
 from ledgerline.sources.csv_landing import read_files
 from ledgerline.streaming import tables
+from ledgerline.streaming.jobs import LoginPipeline
 from ledgerline.streaming.landing import LandingJob
 
 
@@ -79,3 +81,13 @@ def test_small_and_large_files_are_read_alike(spark, tmp_path, monkeypatch):
     small = rows()
     monkeypatch.setattr(csv_landing, "WHOLE_FILE_BYTES", 0)
     assert len(small) == 6 and small == rows()
+
+
+def test_batch_without_a_trusted_row_adds_nothing(spark, tmp_path):
+    silver = LoginPipeline(f"{tmp_path}/landing", f"{tmp_path}/work").silver
+    prepare(spark)
+    for batch, login in enumerate(["L1", None]):
+        known = {"login_id": login, "customer_id": "C1", "login_timestamp": "2024-01-01 10:00:00"}
+        landed = spark.range(1).select(*[F.lit(known.get(c)).cast("string").alias(c) for c in LOGINS.columns], F.lit("a.csv").alias("file_name"),
+                                       F.lit(f"2024-01-01 10:0{batch}:00").cast("timestamp").alias("landed_at"))
+        assert silver.process(spark, landed, batch).select("_date").count() == (login is not None)
